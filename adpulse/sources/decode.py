@@ -28,7 +28,7 @@ S = T.StringType()
 AD_ENVELOPE = _struct({
     "user_id": S, "country_code": S, "media_source": S, "af_channel": S,
     "device_model": S, "os_version": S, "app_version": S, "sdk_version": S,
-    "wifi": T.BooleanType(), "carrier": S, "event_value": S,
+    "wifi": S, "carrier": S, "event_value": S,
 })
 AD_PAYLOAD = _struct({"result": S, "placement": S, "error_reason": S, "error_msg": S})
 
@@ -60,19 +60,27 @@ APP_COLUMNS = [
 SUCCESS_MARK = '"result":"success"'
 
 
-def _value_kind(data: Column) -> Column:
-    """First character of the ``event_value`` token in the raw envelope text.
+def _token_kind(data: Column, key: str) -> Column:
+    """First character of the value token of top-level ``key`` in the raw text.
 
-    ``"`` means a JSON string, ``{`` an object, ``n`` null; anything else is a
-    number, boolean or array. A quote inside a JSON string is always escaped, so
-    the pattern cannot match inside another string value.
+    ``"`` means a JSON string, ``{`` an object, ``n`` null, ``t``/``f`` a boolean;
+    anything else is a number or array. Every field is parsed as text (so a
+    value of an unexpected type never invalidates the record), and this token
+    tells the JSON type where a report depends on it. A quote inside a JSON
+    string is always escaped, so the pattern cannot match inside a string value.
     """
-    return F.regexp_extract(data, r'"event_value"\s*:\s*(.)', 1)
+    return F.regexp_extract(data, '"' + key + r'"\s*:\s*(.)', 1)
 
 
 def _payload_text(data: Column, value: Column) -> Column:
-    kind = _value_kind(data)
-    return F.when(kind.isin('"', "{"), value)
+    return F.when(_token_kind(data, "event_value").isin('"', "{"), value)
+
+
+def _json_boolean(data: Column, key: str, value: Column) -> Column:
+    """True or false only for a JSON boolean; text such as ``"true"`` gives null."""
+    kind = _token_kind(data, key)
+    return (F.when((kind == "t") & (value == "true"), F.lit(True))
+            .when((kind == "f") & (value == "false"), F.lit(False)))
 
 
 def decode_ad_events(raw: DataFrame, keep_parse_flags: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -111,7 +119,7 @@ def decode_ad_events(raw: DataFrame, keep_parse_flags: bool = False, carry: tupl
         "os_version": envf("os_version"),
         "app_version": envf("app_version"),
         "sdk_version": envf("sdk_version"),
-        "wifi": envf("wifi"),
+        "wifi": F.when(F.col("valid"), _json_boolean(F.col("data"), "wifi", F.col("_env.wifi"))),
         "carrier": envf("carrier"),
         "payload_text": F.col("payload_text"),
         "result": plf("result"),
