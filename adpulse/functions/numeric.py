@@ -25,7 +25,7 @@ def rounded_ratio(num, den, places: int = 2, scale: int = 1, zero=None) -> Colum
     Both operands must be integral. A zero or null denominator gives ``zero``
     (null by default).
     """
-    num, den = _lit(num).cast("long"), _lit(den).cast("long")
+    num, den = _lit(num).cast("decimal(38,0)"), _lit(den).cast("decimal(38,0)")
     factor = scale * 10 ** places
     mag = _idiv(F.abs(num) * F.lit(2 * factor) + F.abs(den), F.abs(den) * F.lit(2))
     sign = F.signum(num) * F.signum(den)
@@ -54,3 +54,25 @@ def decimal_ratio(num, den, places: int, zero=None) -> Column:
     if zero is not None:
         out = F.coalesce(out, F.lit(float(zero)))
     return out
+
+
+def unscaled(value, places: int) -> Column:
+    """A decimal with at most ``places`` decimals as an exact integer count of 10^-places."""
+    return (_lit(value).cast("decimal(38,10)") * F.lit(10 ** places)).cast("decimal(38,0)")
+
+
+def money_ratio(money, places_in: int, den, places_out: int, zero=None) -> Column:
+    """``money / den`` rounded half away from zero to ``places_out``, computed exactly.
+
+    ``money`` must already be rounded to ``places_in`` decimals.
+    """
+    units = unscaled(money, places_in)
+    den = _lit(den).cast("decimal(38,0)")
+    if places_out >= places_in:
+        r = rounded_ratio(units * F.lit(10 ** (places_out - places_in)), den, places=0)
+    else:
+        r = rounded_ratio(units, den * F.lit(10 ** (places_in - places_out)), places=0)
+    out = F.when(den != 0, r / F.lit(float(10 ** places_out)))
+    if zero is not None:
+        out = F.coalesce(out, F.lit(float(zero)))
+    return out

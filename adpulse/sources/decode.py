@@ -167,7 +167,7 @@ def decode_app_events(raw: DataFrame) -> DataFrame:
         "device_id": envf("device_id"),
         "country_code": envf("country_code"),
         "media_source": envf("media_source"),
-        "revenue_usd": F.try_cast(envf("event_revenue_usd"), REVENUE_TYPE),
+        "revenue_usd": envf("event_revenue_usd").try_cast(REVENUE_TYPE),
         "ad_placement": plf("ad_placement"),
         "guide_screen_1": plf("guide_screen_1"),
         "payload_user_id": plf("user_id"),
