@@ -26,14 +26,15 @@ from adpulse.operators.state import period_change
 from adpulse.plans.common import ad_events, app_events
 
 IMPRESSION = "ad_view"
-ZERO = F.lit(0).cast("decimal(20,10)")
+def _zero():
+    return F.lit(0).cast("decimal(20,10)")
 
 
 def impressions(app: DataFrame, start=None, end=None, app_version=None, country=None,
                 media_source=None) -> DataFrame:
     rows = in_period(app, "event_time", start, end).where(F.col("event_name") == IMPRESSION)
     rows = in_segment(rows, version=app_version, country_code=country, media_source=media_source)
-    return rows.withColumn("revenue", F.coalesce(F.col("revenue_usd"), ZERO))
+    return rows.withColumn("revenue", F.coalesce(F.col("revenue_usd"), _zero()))
 
 
 def _version() -> Column:
@@ -70,7 +71,7 @@ def placement_performance(app: DataFrame, start=None, end=None, app_version=None
     rows = impressions(app, start, end, app_version, country, media_source)
     p = F.col("ad_placement")
     aggs = [F.count_if(p == F.lit(name)).alias(f"n_{name}") for name in PLACEMENTS]
-    aggs += pivot_sums(p, PLACEMENTS, F.col("revenue"), prefix="r_", zero=ZERO)
+    aggs += pivot_sums(p, PLACEMENTS, F.col("revenue"), prefix="r_", zero=_zero())
     aggs += [F.count(F.lit(1)).alias("n_total"), F.sum("revenue").alias("r_total")]
     g = rows.groupBy(F.col("event_day").alias("day"), F.col("version").alias("raw_version")).agg(*aggs)
     cells = [_cell(F.col(f"n_{name}"), F.col(f"r_{name}")).alias(name) for name in PLACEMENTS + ["total"]]
@@ -130,7 +131,7 @@ def cohort_revenue(app: DataFrame, start, end, cohort_start, country=None, media
     rows = impressions(app, start, end, country=country, media_source=media_source)
     per = rows.groupBy("device_id").agg(
         F.sum("revenue").alias("revenue"),
-        *pivot_sums(F.col("ad_placement"), PLACEMENTS, F.col("revenue"), prefix="rev_", zero=ZERO))
+        *pivot_sums(F.col("ad_placement"), PLACEMENTS, F.col("revenue"), prefix="rev_", zero=_zero()))
     per = _cohort(per, app, cohort_start, end)
     g = per.groupBy("cohort").agg(F.count("device_id").alias("users"), F.sum("revenue").alias("revenue"),
                                   *[F.sum(f"rev_{p}").alias(f"rev_{p}") for p in PLACEMENTS])
