@@ -95,17 +95,25 @@ def delivery_funnel(events: DataFrame, start=None, end=None, country=None) -> Da
 
 
 def _reason_shares(rows: DataFrame, reason: Column, failed_name: str, total_name: str) -> DataFrame:
-    grouped = rows.groupBy(_failed().alias("_failed"),
-                           F.when(_failed(), reason).alias("reason")).agg(F.count(F.lit(1)).alias("events"))
+    """Failed rows per reason with their shares of failed rows and of all rows.
+
+    All rows are grouped once by (failed, reason); the totals are sums over that
+    same grouped table, broadcast back as one row. Failed groups are selected by
+    a share computed after the totals are attached, so the optimizer cannot push
+    the selection into one side only: both sides stay the same plan and the scan
+    and its shuffle run once.
+    """
+    grouped = rows.groupBy(_failed().alias("_failed"), F.when(_failed(), reason).alias("reason")).agg(
+        F.count(F.lit(1)).alias("events"))
     withtot = share_of_total(grouped, {
         "_all": F.sum("events"),
         "_fail": F.coalesce(F.sum(F.when(F.col("_failed"), F.col("events"))), F.lit(0)),
     })
-    out = withtot.where(F.col("_failed")).select(
+    out = withtot.select(
         "reason", F.col("events").cast("long").alias("events"),
-        pct(F.col("events"), F.col("_fail")).alias(failed_name),
+        F.when(F.col("_failed"), pct(F.col("events"), F.col("_fail"))).alias(failed_name),
         pct(F.col("events"), F.col("_all")).alias(total_name))
-    return out.orderBy(F.col("events").desc(), F.col("reason").asc())
+    return out.where(F.col(failed_name).isNotNull()).orderBy(F.col("events").desc(), F.col("reason").asc())
 
 
 def load_failure_reasons(events: DataFrame, start=None, end=None, country=None) -> DataFrame:
@@ -341,14 +349,19 @@ def failure_classification(events: DataFrame, start=None, end=None, country=None
 
 
 def daily_failure_reasons(events: DataFrame, start=None, end=None, country=None) -> DataFrame:
-    """Failed loads per day and reason, as a share of that day's loads."""
+    """Failed loads per day and reason, as a share of that day's loads.
+
+    Day totals are sums over the same (day, failed, reason) groups, so the log is
+    scanned and shuffled once.
+    """
     loads = delivery_base(events, start, end, country).where(_is(LOAD))
-    g = loads.groupBy("day", F.when(_failed(), load_reason()).alias("reason"),
-                      _failed().alias("_failed")).agg(F.count(F.lit(1)).alias("events"))
+    g = loads.groupBy("day", _failed().alias("_failed"), F.when(_failed(), load_reason()).alias("reason")).agg(
+        F.count(F.lit(1)).alias("events"))
     g = share_of_total(g, {"_day_loads": F.sum("events")}, by="day")
-    return g.where(F.col("_failed")).select(
-        "day", "reason", "events", pct(F.col("events"), F.col("_day_loads")).alias("pct_of_day_loads")
-    ).orderBy("day", F.col("events").desc(), F.col("reason").asc())
+    share = F.when(F.col("_failed"), pct(F.col("events"), F.col("_day_loads")))
+    out = g.select("day", "reason", "events", share.alias("pct_of_day_loads"))
+    return out.where(F.col("pct_of_day_loads").isNotNull()).orderBy("day", F.col("events").desc(),
+                                                                    F.col("reason").asc())
 
 
 def event_log_quality(raw: DataFrame) -> DataFrame:
