@@ -1,7 +1,8 @@
 """Estimated reports for long periods and fast dashboards, with stated error bounds.
 
-Distinct users are HyperLogLog++ sketches (``approx_count_distinct`` with a
-1% relative standard deviation), merged map-side like any aggregate, so the
+Distinct users are HyperLogLog++ sketches (``approx_count_distinct`` asked for a
+2% relative standard deviation, 4096 registers, about 1.7% in practice), merged
+map-side like any aggregate, so the
 shuffle carries fixed-size sketches instead of user ids. The top failing
 models come from a mergeable heavy-hitter summary in one pass.
 """
@@ -16,7 +17,7 @@ from adpulse.operators.sketches import heavy_hitters
 from adpulse.plans.common import ad_events, app_events
 from adpulse.plans.delivery import envelope_reason, failed_loads, placement_label
 
-RSD = 0.01
+RSD = 0.02
 
 
 def approx_daily_active_users(app: DataFrame, start=None, end=None, rsd: float = RSD) -> DataFrame:
