@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.predicates import in_period
-from adpulse.operators.sketches import heavy_hitters
+from adpulse.operators.sketches import distinct_estimate, heavy_hitters
 from adpulse.plans.common import ad_events, app_events
 from adpulse.plans.delivery import envelope_reason, failed_loads, placement_label
 
@@ -21,22 +21,23 @@ RSD = 0.02
 
 
 def approx_daily_active_users(app: DataFrame, start=None, end=None, rsd: float = RSD) -> DataFrame:
-    """Daily active users and registrations as sketches; impressions exact."""
-    rows = in_period(app, "create_time", start, end).where(F.col("create_time").isNotNull())
-    g = rows.groupBy(F.to_date("create_time").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("dau"),
-        F.approx_count_distinct(F.when(F.col("event_name") == "lf_register", F.col("user_id")), rsd)
-        .alias("registrations"),
-        F.count_if(F.col("event_name") == "af_ad_view").alias("impressions"))
-    return g.orderBy("day")
+    """Daily active users and registrations as sketches (exact on small days); impressions exact."""
+    rows = in_period(app, "create_time", start, end).where(F.col("create_time").isNotNull()) \
+        .withColumn("day", F.to_date("create_time"))
+    imps = rows.groupBy("day").agg(F.count_if(F.col("event_name") == "af_ad_view").alias("impressions"))
+    dau = distinct_estimate(rows, ["day"], "user_id", rsd).withColumnRenamed("distinct", "dau")
+    regs = distinct_estimate(rows, ["day"], F.when(F.col("event_name") == "lf_register", F.col("user_id")), rsd) \
+        .withColumnRenamed("distinct", "registrations")
+    return imps.join(dau, "day").join(regs, "day").select("day", "dau", "registrations", "impressions") \
+        .orderBy("day")
 
 
 def approx_placement_affected_users(events: DataFrame, start=None, end=None, country=None,
                                     rsd: float = RSD) -> DataFrame:
     """Users with failed loads per placement label and envelope reason, as sketches."""
-    failed = failed_loads(events, start, end, country)
-    g = failed.groupBy(placement_label().alias("placement_label"), envelope_reason().alias("reason")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"))
+    failed = failed_loads(events, start, end, country).select(
+        placement_label().alias("placement_label"), envelope_reason().alias("reason"), "user_id")
+    g = distinct_estimate(failed, ["placement_label", "reason"], "user_id", rsd).withColumnRenamed("distinct", "users")
     return g.orderBy(F.col("users").desc(), F.col("placement_label").asc_nulls_first(),
                      F.col("reason").asc_nulls_first())
 
