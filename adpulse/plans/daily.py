@@ -259,58 +259,58 @@ def read_daily_metrics(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def run_daily_revenue_arpu(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_revenue_arpu(app_events(spark, tables_dir))
+    return daily_revenue_arpu(app_events(spark, tables_dir, payload=False))
 
 
 def run_country_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return country_revenue(app_events(spark, tables_dir))
+    return country_revenue(app_events(spark, tables_dir, payload=False))
 
 
 def run_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_active_users(app_events(spark, tables_dir))
+    return daily_active_users(app_events(spark, tables_dir, payload=False))
 
 
 def run_yesterday_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot of the log's last day (``as_of`` is the day after the newest event)."""
-    return yesterday_snapshot(app_events(spark, tables_dir), day_after_last_event(spark, tables_dir))
+    return yesterday_snapshot(app_events(spark, tables_dir, payload=False), day_after_last_event(spark, tables_dir))
 
 
 def run_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return period_summary(app_events(spark, tables_dir))
+    return period_summary(app_events(spark, tables_dir, payload=False))
 
 
 def run_country_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return country_revenue_share(app_events(spark, tables_dir))
+    return country_revenue_share(app_events(spark, tables_dir, payload=False))
 
 
 def run_daily_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_detail(app_events(spark, tables_dir))
+    return daily_detail(app_events(spark, tables_dir, payload=False))
 
 
 def run_revenue_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue_day_over_day(app_events(spark, tables_dir), day_after_last_event(spark, tables_dir))
+    return revenue_day_over_day(app_events(spark, tables_dir, payload=False), day_after_last_event(spark, tables_dir))
 
 
 def run_top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_countries(app_events(spark, tables_dir))
+    return top_countries(app_events(spark, tables_dir, payload=False))
 
 
 def run_daily_card_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_card_summary(app_events(spark, tables_dir), day_after_last_event(spark, tables_dir))
+    return daily_card_summary(app_events(spark, tables_dir, payload=False), day_after_last_event(spark, tables_dir))
 
 
 def run_daily_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report for the seven days before the day after the newest event."""
     from adpulse.session import scratch_path
     run_date = day_after_last_event(spark, tables_dir)
-    return daily_report_job(app_events(spark, tables_dir), scratch_path(spark, "daily_report"),
+    return daily_report_job(app_events(spark, tables_dir, payload=False), scratch_path(spark, "daily_report"),
                             run_date=run_date)
 
 
 def run_daily_metrics_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two identical refreshes of an empty store covering the whole log, read back."""
     from adpulse.session import scratch_path
-    app = app_events(spark, tables_dir)
+    app = app_events(spark, tables_dir, payload=False)
     first = app.agg(F.least(F.min(F.to_date("install_time")), F.min("event_day")).alias("d")).first()["d"]
     as_of = day_after_last_event(spark, tables_dir)
     days = (as_of - first).days if first is not None else 1

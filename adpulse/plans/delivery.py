@@ -435,7 +435,7 @@ SUITE = {
 # report over the whole log (no period bound, all countries).
 
 def run_delivery_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delivery_funnel(ad_events(spark, tables_dir))
+    return delivery_funnel(ad_events(spark, tables_dir, payload=False))
 
 
 def run_load_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -447,15 +447,15 @@ def run_show_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_channel_show_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return channel_show_gap(ad_events(spark, tables_dir))
+    return channel_show_gap(ad_events(spark, tables_dir, payload=False))
 
 
 def run_daily_delivery_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_delivery_trend(ad_events(spark, tables_dir))
+    return daily_delivery_trend(ad_events(spark, tables_dir, payload=False))
 
 
 def run_failure_rate_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return failure_rate_by_dimension(ad_events(spark, tables_dir))
+    return failure_rate_by_dimension(ad_events(spark, tables_dir, payload=False))
 
 
 def run_failure_reasons_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,7 +471,7 @@ def run_connectivity_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_repeat_failure_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repeat_failure_distribution(ad_events(spark, tables_dir))
+    return repeat_failure_distribution(ad_events(spark, tables_dir, payload=False))
 
 
 def run_top_failing_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -495,11 +495,11 @@ def run_failing_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_device_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return device_blocklist(ad_events(spark, tables_dir))
+    return device_blocklist(ad_events(spark, tables_dir, payload=False))
 
 
 def run_active_days_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return active_days_distribution(ad_events(spark, tables_dir))
+    return active_days_distribution(ad_events(spark, tables_dir, payload=False))
 
 
 def run_failure_classification(spark: SparkSession, tables_dir: str) -> DataFrame:

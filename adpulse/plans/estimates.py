@@ -52,7 +52,7 @@ def approx_top_failing_models(events: DataFrame, start=None, end=None, country=N
 
 
 def run_approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_daily_active_users(app_events(spark, tables_dir))
+    return approx_daily_active_users(app_events(spark, tables_dir, payload=False))
 
 
 def run_approx_placement_affected_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -144,29 +144,29 @@ def funnel_report_job(events: DataFrame, out_dir: str, start=None, end=None) ->
 
 
 def run_click_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return click_funnel(ad_events(spark, tables_dir))
+    return click_funnel(ad_events(spark, tables_dir, payload=False))
 
 
 def run_channel_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return channel_funnel(ad_events(spark, tables_dir))
+    return channel_funnel(ad_events(spark, tables_dir, payload=False))
 
 
 def run_daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_funnel(ad_events(spark, tables_dir))
+    return daily_funnel(ad_events(spark, tables_dir, payload=False))
 
 
 def run_channel_daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return channel_daily_funnel(ad_events(spark, tables_dir))
+    return channel_daily_funnel(ad_events(spark, tables_dir, payload=False))
 
 
 def run_channel_loss_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return channel_loss_attribution(ad_events(spark, tables_dir))
+    return channel_loss_attribution(ad_events(spark, tables_dir, payload=False))
 
 
 def run_worst_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return worst_channel(ad_events(spark, tables_dir))
+    return worst_channel(ad_events(spark, tables_dir, payload=False))
 
 
 def run_funnel_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from adpulse.session import scratch_path
-    return funnel_report_job(ad_events(spark, tables_dir), scratch_path(spark, "funnel_report"))
+    return funnel_report_job(ad_events(spark, tables_dir, payload=False), scratch_path(spark, "funnel_report"))

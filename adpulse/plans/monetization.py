@@ -259,4 +259,4 @@ def run_revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_version_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return version_revenue_trend(app_events(spark, tables_dir))
+    return version_revenue_trend(app_events(spark, tables_dir, payload=False))

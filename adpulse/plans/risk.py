@@ -115,4 +115,4 @@ def load_failure_risk_model(events: DataFrame, start=None, end=None, strength: f
 
 
 def run_load_failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_failure_risk_model(ad_events(spark, tables_dir))
+    return load_failure_risk_model(ad_events(spark, tables_dir, payload=False))

@@ -1,9 +1,9 @@
 """Decode the raw event logs through both JSON levels into typed columns.
 
 Each log row carries a JSON envelope in ``data``; its ``event_value`` key holds a
-second JSON document, usually encoded as a string. Both levels are parsed once
-with explicit schemas (``from_json``); Catalyst prunes the schemas down to the
-fields a report actually uses.
+second JSON document, usually encoded as a string. Both levels are parsed
+exactly once per row with explicit schemas (``from_json``), and filters on
+decoded fields run after the parse instead of repeating it.
 """
 
 from __future__ import annotations
@@ -57,6 +57,9 @@ APP_COLUMNS = [
     "valid",
 ]
 
+AD_PAYLOAD_COLUMNS = ("result", "placement", "error_reason", "error_msg")
+APP_PAYLOAD_COLUMNS = ("ad_placement", "guide_screen_1", "payload_user_id", "from_language", "to_language")
+
 SUCCESS_MARK = '"result":"success"'
 
 
@@ -76,6 +79,24 @@ def _payload_text(data: Column, value: Column) -> Column:
     return F.when(_token_kind(data, "event_value").isin('"', "{"), value)
 
 
+def _parse(df: DataFrame, text: str, schema: T.StructType, name: str, once: bool) -> DataFrame:
+    """Append ``name``: the JSON text column ``text`` parsed with ``schema``.
+
+    With ``once`` the parse runs as a one-row generator rather than a projected
+    expression. When a filter on a decoded field is pushed through a
+    projection, Catalyst copies the projected expression into the predicate,
+    so a rule chain over a payload field would re-parse both JSON levels once
+    per substring test. A predicate on a generator's output stays above the
+    generator, while predicates on the raw columns still reach the Parquet
+    scan. A projected parse, in turn, lets Catalyst prune the schema to the
+    fields a report reads, which is cheaper when no filter looks inside it.
+    """
+    parsed = F.from_json(F.col(text), schema, JSON_OPTIONS)
+    if once:
+        return df.select("*", F.explode(F.array(parsed)).alias(name))
+    return df.withColumn(name, parsed)
+
+
 def _json_boolean(data: Column, key: str, value: Column) -> Column:
     """True or false only for a JSON boolean; text such as ``"true"`` gives null."""
     kind = _token_kind(data, key)
@@ -83,16 +104,19 @@ def _json_boolean(data: Column, key: str, value: Column) -> Column:
             .when((kind == "f") & (value == "false"), F.lit(False)))
 
 
-def decode_ad_events(raw: DataFrame, keep_parse_flags: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+def decode_ad_events(raw: DataFrame, keep_parse_flags: bool = False, carry: tuple[str, ...] = (),
+                     payload: bool = True) -> DataFrame:
     """Typed ad SDK log: one output row per input row, in the ingest layout.
 
     ``valid`` is false when ``data`` is null or not a JSON object, and then every
     decoded field is null. ``outcome`` is ``success`` when the payload text holds
     the exact text ``"result":"success"``, ``failed`` when a payload exists
-    without it, and null when there is no payload.
+    without it, and null when there is no payload. ``outcome`` needs only the
+    payload text; with ``payload=False`` the payload document is not parsed and
+    its fields (``result``, ``placement``, ``error_reason``, ``error_msg``) are
+    left out, for reports that read envelope fields and outcomes only.
     """
-    env = F.from_json("data", AD_ENVELOPE, JSON_OPTIONS)
-    step = raw.withColumn("_env", env)
+    step = _parse(raw, "data", AD_ENVELOPE, "_env", once=payload)
     valid = F.col("data").isNotNull() & F.col(f"_env.{CORRUPT}").isNull()
     step = step.withColumn("valid", valid)
 
@@ -101,7 +125,8 @@ def decode_ad_events(raw: DataFrame, keep_parse_flags: bool = False, carry: tupl
 
     step = step.withColumn(
         "payload_text", F.when(F.col("valid"), _payload_text(F.col("data"), F.col("_env.event_value"))))
-    step = step.withColumn("_pl", F.from_json("payload_text", AD_PAYLOAD, JSON_OPTIONS))
+    if payload:
+        step = _parse(step, "payload_text", AD_PAYLOAD, "_pl", once=True)
     payload_ok = F.col("payload_text").isNotNull() & F.col(f"_pl.{CORRUPT}").isNull()
 
     def plf(name: str) -> Column:
@@ -131,18 +156,24 @@ def decode_ad_events(raw: DataFrame, keep_parse_flags: bool = False, carry: tupl
         "valid": F.col("valid"),
         "data": F.col("data"),
     }
-    if keep_parse_flags:
+    if not payload:
+        for name in AD_PAYLOAD_COLUMNS:
+            del cols[name]
+    if keep_parse_flags and payload:
         cols["payload_malformed"] = F.col("payload_text").isNotNull() & F.col(f"_pl.{CORRUPT}").isNotNull()
     return step.select([c.alias(n) for n, c in cols.items()] + [F.col(c) for c in carry])
 
 
-def decode_app_events(raw: DataFrame) -> DataFrame:
+def decode_app_events(raw: DataFrame, payload: bool = True) -> DataFrame:
     """Typed app analytics log: the seven physical columns plus decoded fields.
 
     ``revenue_usd`` is the envelope's ``event_revenue_usd`` as decimal(20,10) when
-    it is a JSON number or text holding a number, else null.
+    it is a JSON number or text holding a number, else null. With
+    ``payload=False`` the ``event_value`` document is not parsed and its fields
+    (``ad_placement``, ``guide_screen_1``, ``payload_user_id``, ``from_language``,
+    ``to_language``) are left out.
     """
-    step = raw.withColumn("_env", F.from_json("data", APP_ENVELOPE, JSON_OPTIONS))
+    step = _parse(raw, "data", APP_ENVELOPE, "_env", once=payload)
     step = step.withColumn("valid", F.col("data").isNotNull() & F.col(f"_env.{CORRUPT}").isNull())
 
     def envf(name: str) -> Column:
@@ -150,7 +181,8 @@ def decode_app_events(raw: DataFrame) -> DataFrame:
 
     step = step.withColumn(
         "_ptext", F.when(F.col("valid"), _payload_text(F.col("data"), F.col("_env.event_value"))))
-    step = step.withColumn("_pl", F.from_json("_ptext", APP_PAYLOAD, JSON_OPTIONS))
+    if payload:
+        step = _parse(step, "_ptext", APP_PAYLOAD, "_pl", once=True)
     payload_ok = F.col("_ptext").isNotNull() & F.col(f"_pl.{CORRUPT}").isNull()
 
     def plf(name: str) -> Column:
@@ -176,4 +208,7 @@ def decode_app_events(raw: DataFrame) -> DataFrame:
         "event_day": F.to_date("event_time"),
         "valid": F.col("valid"),
     }
+    if not payload:
+        for name in APP_PAYLOAD_COLUMNS:
+            del cols[name]
     return step.select([c.alias(n) for n, c in cols.items()])

@@ -39,11 +39,28 @@ def test_time_filter_reaches_the_scan(spark, sf001):
 
 
 def test_column_pruning_on_app_log(spark, sf001):
-    app = common.app_events(spark, sf001)
+    app = common.app_events(spark, sf001, payload=False)
     text = plan_text(daily.daily_active_users(app))
     assert "ReadSchema: struct<event_name:string,create_time:timestamp_ntz,user_id:string>" in text
 
 
+def test_filters_on_payload_rules_parse_each_json_level_once(spark, sf001):
+    ev = common.ad_events(spark, sf001)
+    for fn in (delivery.connectivity_hotspots, delivery.js_engine_hotspots, delivery.failing_devices):
+        df = fn(ev)
+        df.collect()
+        assert final_plan(df).count("from_json(") == 2, fn.__name__
+
+
+def test_payload_free_decode_matches_full_decode(spark, sf001):
+    full = common.ad_events(spark, sf001)
+    lean = common.ad_events(spark, sf001, payload=False)
+    cols = lean.columns
+    assert set(cols) < set(full.columns)
+    assert full.select(cols).exceptAll(lean).count() == 0
+    assert lean.exceptAll(full.select(cols)).count() == 0
+
+
 def test_no_python_in_sql_reports(spark, sf001):
     ev, app = common.ad_events(spark, sf001), common.app_events(spark, sf001)
     for df in (delivery.top_failing_users(ev), delivery.device_blocklist(ev), monetization.cohort_revenue(app, None, None, None),
