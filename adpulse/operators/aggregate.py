@@ -15,19 +15,30 @@ def _cols(names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach every column of ``one_row`` (exactly one row, such as a global
+    aggregate) to each row of ``df``.
+
+    The row is packed into one struct and evaluated once as a scalar subquery,
+    so the plan has no join or cross product; Spark fails the query if
+    ``one_row`` ever yields more than one row.
+    """
+    names = one_row.columns
+    packed = one_row.select(F.struct(*[F.col(n) for n in names]).alias("_row")).scalar()
+    return df.select("*", *[packed.getField(n).alias(n) for n in names])
+
+
 def share_of_total(df: DataFrame, measures: dict[str, Column], by=None) -> DataFrame:
     """Attach totals of already-aggregated rows, as new columns.
 
     ``measures`` maps a new column name to an aggregate over ``df`` (for example
-    ``{"total": F.sum("events")}``). Without ``by`` the totals form one row that is
-    broadcast to every partition (its size is one row by construction); with
-    ``by`` they are joined on those keys.
+    ``{"total": F.sum("events")}``). Without ``by`` the totals are one global
+    row, attached as a scalar subquery; with ``by`` they are joined on those keys.
     """
     keys = _cols(by)
     aggs = [expr.alias(name) for name, expr in measures.items()]
     if not keys:
-        totals = df.agg(*aggs)
-        return df.crossJoin(F.broadcast(totals))
+        return with_scalars(df, df.agg(*aggs))
     totals = df.groupBy(*keys).agg(*aggs)
     return df.join(totals, on=keys, how="left")
 

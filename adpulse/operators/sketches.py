@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.operators.aggregate import with_scalars
+
 # Ship this module's functions with the task instead of importing the package on
 # the Python workers, so the summary step runs however the library is deployed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -73,7 +75,7 @@ def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     total = summaries.agg(F.sum("rows").alias("n"))
     merged = summaries.where(F.col("key_is_null").isNotNull()).groupBy("key", "key_is_null").agg(
         F.sum("count").alias("estimate"))
-    out = merged.crossJoin(F.broadcast(total))
+    out = with_scalars(merged, total)
     threshold = F.col("n") * F.lit(share) - F.col("n") / F.lit(k + 1)
     return out.where(F.col("estimate") >= threshold).select(
         F.when(~F.col("key_is_null"), F.col("key")).alias(key), F.col("estimate").cast("long").alias("estimate"))

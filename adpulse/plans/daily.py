@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.numeric import money_ratio, pct, rounded_ratio, unscaled
 from adpulse.functions.predicates import in_period, last_full_days
-from adpulse.operators.aggregate import share_of_total
+from adpulse.operators.aggregate import share_of_total, with_scalars
 from adpulse.operators.joins import align_series
 from adpulse.plans.common import app_events, day_after_last_event
 
@@ -174,7 +174,7 @@ def daily_card_summary(app: DataFrame, as_of: dt.date) -> DataFrame:
     dod = revenue_day_over_day(app, as_of).select("previous_revenue", "change_pct", "direction")
     top = top_countries(app, start, end).agg(
         *[F.max(F.when(F.col("rank") == i, F.col("country"))).alias(f"top_{i}") for i in (1, 2, 3)])
-    return snap.crossJoin(dod).crossJoin(top)
+    return with_scalars(with_scalars(snap, dod), top)
 
 
 def card_text(row) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.numeric import pct
 from adpulse.functions.predicates import in_period
 from adpulse.functions.text import blank_to
-from adpulse.operators.aggregate import funnel_steps, share_of_total, with_total
+from adpulse.operators.aggregate import funnel_steps, share_of_total, with_scalars, with_total
 from adpulse.plans.common import ad_events
 
 STAGE_EVENTS = {"load": "ad_load", "show": "ad_show", "click": "ad_click"}
@@ -86,8 +86,7 @@ def worst_channel_from(counts: DataFrame) -> DataFrame:
         F.max(F.struct(F.col("_rate"), F.col("shows"), F.col("loads"))).alias("_best"))
     best = best.select(pct(F.col("_best.shows"), F.col("_best.loads"), 1).alias("best_show_pct"))
     worst = ranked.orderBy(F.col("_rate").asc_nulls_last(), F.col("loads").desc(), F.col("channel").asc()).limit(1)
-    return worst.crossJoin(F.broadcast(best)).select("channel", "show_pct", "lost", "loss_share_pct",
-                                                     "best_show_pct")
+    return with_scalars(worst, best).select("channel", "show_pct", "lost", "loss_share_pct", "best_show_pct")
 
 
 def click_funnel(events: DataFrame, start=None, end=None) -> DataFrame:

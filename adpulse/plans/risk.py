@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.predicates import in_period
 from adpulse.functions.text import network_type
+from adpulse.operators.aggregate import with_scalars
 from adpulse.plans.common import ad_events
 
 LEVELS = [
@@ -66,7 +67,7 @@ def train_failure_model(loads: DataFrame, strength: float = 20.0) -> DataFrame:
     for i, keys in enumerate(LEVELS):
         g = finest.groupBy(*keys).agg(F.sum("n").alias(f"n{i}"), F.sum("f").alias(f"f{i}"))
         if prev is None:
-            g = g.crossJoin(F.broadcast(glob)).withColumn("_parent", F.col("p_global"))
+            g = with_scalars(g, glob).withColumn("_parent", F.col("p_global"))
         else:
             parent_keys = LEVELS[i - 1]
             g = _null_safe_join(g, prev.select(*parent_keys, F.col(f"p{i - 1}").alias("_parent"), "p_global"),
@@ -105,7 +106,7 @@ def holdout_evaluation(events: DataFrame, cut: dt.date, strength: float = 20.0)
     scored = score_loads(test, model, p_global)
     m = log_loss(scored, F.col("failure_prob")).withColumnRenamed("log_loss", "model_log_loss")
     b = log_loss(scored, F.lit(p_global)).select(F.col("log_loss").alias("baseline_log_loss"))
-    return m.crossJoin(b)
+    return with_scalars(m, b)
 
 
 def load_failure_risk_model(events: DataFrame, start=None, end=None, strength: float = 20.0) -> DataFrame:
