@@ -98,7 +98,7 @@ def _reason_shares(rows: DataFrame, reason: Column, failed_name: str, total_name
     """Failed rows per reason with their shares of failed rows and of all rows.
 
     All rows are grouped once by (failed, reason); the totals are sums over that
-    same grouped table, broadcast back as one row. Failed groups are selected by
+    same grouped table, attached as one scalar-subquery row. Failed groups are selected by
     a share computed after the totals are attached, so the optimizer cannot push
     the selection into one side only: both sides stay the same plan and the scan
     and its shuffle run once.

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from adpulse.plans import common, daily, delivery, funnel, monetization
 
 
@@ -67,3 +69,26 @@ def test_no_python_in_sql_reports(spark, sf001):
                monetization.placement_performance(app), daily.daily_card_summary(app, dt.date(2026, 8, 1))):
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "MapInPandas" not in text
+
+
+def test_one_row_totals_plan_no_cross_product(spark, sf001):
+    ev = common.ad_events(spark, sf001)
+    app = common.app_events(spark, sf001)
+    as_of = dt.date(2026, 7, 8)
+    for df in (delivery.load_failure_reasons(ev), funnel.channel_loss_attribution(ev),
+               funnel.worst_channel(ev), daily.daily_card_summary(app, as_of)):
+        df.collect()
+        text = final_plan(df)
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, text[:2000]
+
+
+def test_with_scalars_attaches_one_row(spark):
+    from adpulse.operators.aggregate import with_scalars
+
+    rows = spark.createDataFrame([("a", 1), ("b", 3), (None, None)], "k string, v int")
+    totals = rows.agg(F.sum("v").alias("total"), F.count(F.lit(1)).alias("n"))
+    got = sorted(with_scalars(rows, totals).collect(), key=lambda r: (r.k is None, r.k))
+    assert [tuple(r) for r in got] == [("a", 1, 4, 3), ("b", 3, 4, 3), (None, None, 4, 3)]
+    empty = rows.where(F.lit(False))
+    got = with_scalars(rows, empty.agg(F.sum("v").alias("total"))).collect()
+    assert {r.total for r in got} == {None}
