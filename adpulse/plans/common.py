@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.sources.decode import decode_ad_events, decode_app_events
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_log, read_table
 
 
 def ad_events(spark: SparkSession, tables_dir: str, payload: bool = True) -> DataFrame:
     """The ad SDK log of ``tables_dir``, decoded (without payload fields when ``payload`` is false)."""
-    return decode_ad_events(read_table(spark, tables_dir, "ad_events"), payload=payload)
+    return decode_ad_events(read_log(spark, tables_dir, "ad_events"), payload=payload)
 
 
 def app_events(spark: SparkSession, tables_dir: str, payload: bool = True) -> DataFrame:
     """The app analytics log of ``tables_dir``, decoded (without payload fields when ``payload`` is false)."""
-    return decode_app_events(read_table(spark, tables_dir, "app_events"), payload=payload)
+    return decode_app_events(read_log(spark, tables_dir, "app_events"), payload=payload)
 
 
 def day_after_last_event(spark: SparkSession, tables_dir: str, table: str = "app_events") -> dt.date:

@@ -390,24 +390,34 @@ def event_log_quality(raw: DataFrame) -> DataFrame:
     return g.orderBy(F.col("day").asc_nulls_first(), F.col("event_name").asc_nulls_first())
 
 
-def run_suite(events: DataFrame, out_dir: str, start=None, end=None, country=None) -> list[tuple[str, str]]:
+def run_suite(events: DataFrame, out_dir: str, start=None, end=None, country=None,
+              parallel_jobs: int = 4) -> list[tuple[str, str]]:
     """Write all seventeen diagnostics for one period and country under ``out_dir``.
 
     The filtered, decoded rows are written once (cutting the lineage to the raw
     log), and every report reads that table, so the raw log is scanned and its
-    JSON parsed a single time. Returns ``(report, path)`` pairs.
+    JSON parsed a single time. The report writes are independent Spark jobs;
+    up to ``parallel_jobs`` of them are submitted at once so one report's
+    stragglers and small final stages do not leave the other task slots idle.
+    A failed report fails the suite. Returns ``(report, path)`` pairs in suite
+    order.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from adpulse.sources.decode import AD_COLUMNS
+
     spark = events.sparkSession
     base_path = f"{out_dir}/_base"
     delivery_base(events, start, end, country).write.mode("overwrite").partitionBy("day").parquet(base_path)
-    from adpulse.sources.decode import AD_COLUMNS
     base = spark.read.parquet(base_path).select(*AD_COLUMNS)
-    written = []
-    for name, fn in SUITE.items():
+
+    def publish(name: str) -> tuple[str, str]:
         path = f"{out_dir}/{name}"
-        fn(base).write.mode("overwrite").parquet(path)
-        written.append((name, path))
-    return written
+        SUITE[name](base).write.mode("overwrite").parquet(path)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        return list(pool.map(publish, SUITE))
 
 
 SUITE = {
@@ -511,8 +521,8 @@ def run_daily_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_event_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from adpulse.sources.tables import read_table
-    return event_log_quality(read_table(spark, tables_dir, "ad_events"))
+    from adpulse.sources.tables import read_log
+    return event_log_quality(read_log(spark, tables_dir, "ad_events"))
 
 
 def run_ad_diagnostics_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

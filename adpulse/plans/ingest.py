@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.sources.decode import AD_COLUMNS, APP_COLUMNS, decode_ad_events, decode_app_events
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_log
 
 
 class RowCountMismatch(RuntimeError):
@@ -46,9 +46,9 @@ def ingest_app_events(raw: DataFrame, out_dir: str) -> DataFrame:
 
 def run_ingest_ad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     from adpulse.session import scratch_path
-    return ingest_ad_events(read_table(spark, tables_dir, "ad_events"), scratch_path(spark, "ingest"))
+    return ingest_ad_events(read_log(spark, tables_dir, "ad_events"), scratch_path(spark, "ingest"))
 
 
 def run_ingest_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     from adpulse.session import scratch_path
-    return ingest_app_events(read_table(spark, tables_dir, "app_events"), scratch_path(spark, "ingest"))
+    return ingest_app_events(read_log(spark, tables_dir, "app_events"), scratch_path(spark, "ingest"))

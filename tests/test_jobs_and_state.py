@@ -84,3 +84,16 @@ def test_report_jobs_write_their_tables(spark, data_root, workdir):
     job = funnel.funnel_report_job(ads, f"{workdir}/funnel")
     assert job.collect() == funnel.channel_loss_attribution(ads).collect()
     assert spark.read.parquet(f"{workdir}/funnel/worst_channel").collect() == funnel.worst_channel(ads).collect()
+
+
+def test_diagnostics_suite_matches_each_report(spark, data_root, workdir):
+    from adpulse.plans import delivery
+
+    events = common.ad_events(spark, os.path.join(data_root, "odd"))
+    written = delivery.run_suite(events, workdir, parallel_jobs=3)
+    assert [name for name, _ in written] == list(delivery.SUITE)
+    for name, path in written:
+        expect = delivery.SUITE[name](events)
+        got = spark.read.parquet(path).select(*expect.columns)
+        assert got.count() == expect.count(), name
+        assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0, name
