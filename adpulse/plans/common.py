@@ -12,13 +12,22 @@ from adpulse.sources.tables import read_log, read_table
 
 
 def ad_events(spark: SparkSession, tables_dir: str, payload: bool = True) -> DataFrame:
-    """The ad SDK log of ``tables_dir``, decoded (without payload fields when ``payload`` is false)."""
-    return decode_ad_events(read_log(spark, tables_dir, "ad_events"), payload=payload)
+    """The ad SDK log of ``tables_dir``, decoded (without payload fields when ``payload`` is false).
+
+    Only the full two-level parse is worth spreading a narrow scan for; the
+    envelope-only parse is pruned to a few fields and costs less than the shuffle.
+    """
+    raw = read_log(spark, tables_dir, "ad_events") if payload else read_table(spark, tables_dir, "ad_events")
+    return decode_ad_events(raw, payload=payload)
 
 
 def app_events(spark: SparkSession, tables_dir: str, payload: bool = True) -> DataFrame:
-    """The app analytics log of ``tables_dir``, decoded (without payload fields when ``payload`` is false)."""
-    return decode_app_events(read_log(spark, tables_dir, "app_events"), payload=payload)
+    """The app analytics log of ``tables_dir``, decoded (without payload fields when ``payload`` is false).
+
+    A narrow scan is spread before the full parse only, as for the ad log.
+    """
+    raw = read_log(spark, tables_dir, "app_events") if payload else read_table(spark, tables_dir, "app_events")
+    return decode_app_events(raw, payload=payload)
 
 
 def day_after_last_event(spark: SparkSession, tables_dir: str, table: str = "app_events") -> dt.date:
