@@ -2,8 +2,8 @@
 
 The raw files are read with an explicit schema, both JSON levels are decoded
 once, and every input row lands in the typed table (repeated rows stay
-repeated). Rows whose envelope is not a JSON object also go to a quarantine
-table. The written row count is checked against the count observed while
+repeated). Rows whose envelope is not a JSON object are then copied from the
+typed table to a quarantine table. The written row count is checked against the count observed while
 writing; a mismatch fails the job.
 """
 
@@ -26,8 +26,11 @@ def _write_typed(decoded: DataFrame, columns: list[str], day_col: str, out_dir:
     obs = Observation(f"ingest_{name}")
     observed = decoded.observe(obs, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("overwrite").partitionBy(day_col).parquet(table)
-    decoded.where(~F.col("valid")).write.mode("overwrite").partitionBy(day_col).parquet(quarantine)
-    out = spark.read.parquet(table).select(*columns)
+    # The quarantine is selected from the typed table just written, so the raw
+    # JSON is parsed once and the validity filter is pushed into that scan.
+    typed = spark.read.parquet(table)
+    typed.where(~F.col("valid")).write.mode("overwrite").partitionBy(day_col).parquet(quarantine)
+    out = typed.select(*columns)
     written = out.count()
     if written != obs.get["rows"]:
         raise RowCountMismatch(f"{name}: read {obs.get['rows']} rows, wrote {written}")
