@@ -22,7 +22,7 @@ from adpulse.llm.tokens import Encoder
 from adpulse.session import scratch_path
 
 #: A piece of at most this share of a sequence is small: it fills gaps instead of shaping the plan.
-SMALL_SHARE = 8
+SMALL_SHARE = 4
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_ids: bool = True) -> DataFrame:
@@ -77,7 +77,7 @@ def _fill(room: int, sizes: list[int], left: list[int]) -> list[int]:
     return chosen
 
 
-def plan_packing(counts: dict[int, int], capacity: int, groups: int = 64) -> list[tuple[int, int, int, int, int]]:
+def plan_packing(counts: dict[int, int], capacity: int, groups: int = 512) -> list[tuple[int, int, int, int, int]]:
     """Place ``counts[length]`` pieces of every length; returns rows (length, first, last, sequence, offset).
 
     The pieces of one length are numbered from 0: number k with first <= k < last
