@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import packing, shards
+from adpulse.llm import decontaminate, language, packing, shards
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,18 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents tokenized and packed into sequences of at most 1024 tokens."""
     return packing.pack_documents(spark, table(spark, folder, "documents"), tokenizer_file(), keep_ids=False)
+
+
+def detected_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them by a hash of the id."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
+    model = language.fit(docs.where("not held_out"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in a passage of ten words shared with a benchmark item."""
+    found = decontaminate.benchmark_spans(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
