@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontaminate, language, packing, shards
+from adpulse.llm import decontaminate, language, ngram_join, packing, shards
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +43,9 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate.benchmark_spans(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share three quarters of their five-word shingles."""
+    classes, _ = ngram_join.overlap_classes(spark, table(spark, folder, "documents"))
+    return classes.select("doc_id", "n_shingles", "component_id")
