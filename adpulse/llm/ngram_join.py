@@ -298,15 +298,17 @@ def overlap_classes(spark: SparkSession, docs: DataFrame, percent: int = THRESHO
     # Second round: all pairs that share a shingle and are not connected yet.
     open_keys = shared.select("key", "set_id", "size").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     open_keys = written(spark, open_keys, "labelled-shingles")
-    mixed_keys = open_keys.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("key")
+    # Sets that share one of these often share many. All keys with the same smallest class go into one tile, so a set
+    # enters it once and a pair is tested once, not under every key.
+    mixed_keys = open_keys.groupBy("key").agg(F.min("label").alias("family"), F.max("label").alias("_last")).where("family <> _last").drop("_last")
     band = F.floor(F.log("size") / float(np.log(100 / percent)) + 1e-9)  # sets that link lie in one band or in neighbours
-    rows = open_keys.join(mixed_keys, "key", "left_semi").withColumn("band", band)
+    rows = open_keys.join(mixed_keys, "key").select("family", "set_id", "label", "size").distinct().withColumn("band", band)
     rows = rows.withColumn("guest", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", F.col("band") + F.col("guest"))
-    homes = rows.groupBy("key", "band").agg(F.count(F.lit(1)).alias("n"), F.min("guest").alias("x"), F.min("label").alias("y"), F.max("label").alias("z"))
-    homes = homes.where("x = 0 and y <> z").select("key", "band", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks"))
-    rows = rows.join(homes, ["key", "band"]).withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
+    homes = rows.groupBy("family", "band").agg(F.count(F.lit(1)).alias("n"), F.min("guest").alias("x"), F.min("label").alias("y"), F.max("label").alias("z"))
+    homes = homes.where("x = 0 and y <> z").select("family", "band", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks"))
+    rows = rows.join(homes, ["family", "band"]).withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumn("tile", F.xxhash64("key", "band", F.least("own", "other"), F.greatest("own", "other")))
+    rows = rows.withColumn("tile", F.xxhash64("family", "band", F.least("own", "other"), F.greatest("own", "other")))
     rows = rows.select("tile", "set_id", "label", "size", "guest").join(sets.select("set_id", "bits"), "set_id")
     pairs = rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_in_tiles(percent), "a long, b long").distinct()
     links = links.union(_verified(spark, docs, sets, pairs, percent))
