@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontaminate, language, ngram_join, packing, shards
+from adpulse.llm import decontaminate, language, ngram_join, packing, secret_scan, shards
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,15 @@ def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share three quarters of their five-word shingles."""
     classes, _ = ngram_join.overlap_classes(spark, table(spark, folder, "documents"))
     return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts of the known forms, a digest of their places, and all spans."""
+    found = secret_scan.secret_spans(spark, table(spark, folder, "documents"))
+
+    def named(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))))
+
+    known = F.filter("spans", lambda x: x["kind"] != secret_scan.RANDOM)
+    counts = [F.expr(f"size(filter(spans, x -> x.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(named(known), 256).alias("base_sha256"), named(F.col("spans")).alias("spans"))
