@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontaminate, language, ngram_join, packing, secret_scan, shards
+from adpulse.llm import decontaminate, extraction, fingerprints, language, ngram_join, packing, secret_scan, shards
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,13 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     known = F.filter("spans", lambda x: x["kind"] != secret_scan.RANDOM)
     counts = [F.expr(f"size(filter(spans, x -> x.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(named(known), 256).alias("base_sha256"), named(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are."""
+    return fingerprints.fingerprints(spark, table(spark, folder, "documents"))

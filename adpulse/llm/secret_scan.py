@@ -15,7 +15,7 @@ from math import erfc, lgamma, log, log1p, sqrt, exp
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.arrays import slices
@@ -151,3 +151,12 @@ def secret_spans(spark: SparkSession, docs: DataFrame, rate: float = FALSE_DISCO
 
     ordered = F.array_sort(F.transform(F.filter("found", kept), lambda x: F.struct(x["start"].alias("start"), F.array_position(kinds, x["kind"]).alias("rank"), x["end"].alias("end"), x["kind"].alias("kind"))))
     return found.select("doc_id", F.transform(ordered, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))).alias("spans"))
+
+
+def masked(text: str, spans: str, mark: str = "[secret]") -> Column:
+    """The text column with each stretch of overlapping spans (a column of `secret_spans`) replaced by a mark."""
+    return F.expr(f"""
+        aggregate({spans}, named_struct('done', '', 'at', 0L), (sum, x) -> named_struct(
+            'done', case when x.start < sum.at then sum.done
+                         else concat(sum.done, substring({text}, cast(sum.at + 1 as int), cast(x.start - sum.at as int)), '{mark}') end,
+            'at', greatest(sum.at, x.end)), sum -> concat(sum.done, substring({text}, cast(sum.at + 1 as int))))""")
