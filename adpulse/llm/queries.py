@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontaminate, extraction, fingerprints, language, ngram_join, packing, secret_scan, shards
+from adpulse.llm import decontaminate, extraction, fingerprints, language, ngram_join, packing, quality, secret_scan, shards, warc
+from adpulse.llm.components import written
+from adpulse.session import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +73,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike they are."""
     return fingerprints.fingerprints(spark, table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written to web archives and read back."""
+    path = scratch_path(spark, "archives")
+    warc.write_archive(spark, table(spark, folder, "pages"), path)
+    records = warc.read_archive(spark, path, {"payload_bytes": lambda x: F.octet_length(x).cast("long"), "payload_digest": F.sha1})
+    held = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes"), F.col("payload_digest").alias("_digest"))
+    held = held.dropDuplicates(["refers_to"])
+    return records.join(held, "refers_to", "left").select(
+        "page_id", F.coalesce("_bytes", "payload_bytes").alias("payload_bytes"), F.coalesce("_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document, learned from three quarters of the labels by a hash of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    features = written(spark, quality.measured(table(spark, folder, "documents")), "text-features")
+    model = quality.fit(features, table(spark, folder, "labels").where(~held_out))
+    return quality.scored(features, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
