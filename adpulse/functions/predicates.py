@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _ts(value) -> Column:
+def wall_clock(value) -> Column:
+    """A date, time or text as a zone-free timestamp.
+
+    It goes through text: a Python datetime literal would be read in the machine's
+    time zone and shown in the session's, which shifts it where the two differ.
+    """
     if isinstance(value, Column):
         return value
     if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    if isinstance(value, dt.date):
-        return F.lit(dt.datetime(value.year, value.month, value.day)).cast("timestamp_ntz")
+        value = value.replace(tzinfo=None)
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
@@ -25,9 +28,9 @@ def in_period(df: DataFrame, clock: str, start=None, end=None) -> DataFrame:
     pushed filter (and prunes partitions when the table is partitioned by it).
     """
     if start is not None:
-        df = df.where(F.col(clock) >= _ts(start))
+        df = df.where(F.col(clock) >= wall_clock(start))
     if end is not None:
-        df = df.where(F.col(clock) < _ts(end))
+        df = df.where(F.col(clock) < wall_clock(end))
     return df
 
 

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,23 +81,9 @@ def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
         F.when(~F.col("key_is_null"), F.col("key")).alias(key), F.col("estimate").cast("long").alias("estimate"))
 
 
-def distinct_estimate(df: DataFrame, keys: list[str], column, rsd: float = 0.02,
-                      exact_below: int = 1000) -> DataFrame:
-    """Distinct non-null ``column`` values per group: a sketch, exact for small groups.
+def distinct_estimate(column: Column | str, size: int = 12) -> Column:
+    """Aggregate: distinct non-null values, estimated with a sketch of ``2 ** size`` registers (12: about 1.6 %).
 
-    Every group gets a HyperLogLog++ estimate (fixed-size sketches are what
-    the shuffle carries). A collision among a handful of values is a large
-    relative error, so groups estimated below ``exact_below`` are recounted
-    exactly; that pass reads only the rows of those groups (a semi-join to the
-    short list of small groups) and dedups them map-side. Returns ``keys`` and
-    ``distinct``.
+    The sketch lists its values while they are few, so small groups come out exact; no value gives 0.
     """
-    col = F.col(column) if isinstance(column, str) else column
-    base = df.select(*keys, col.alias("_v"))
-    est = base.groupBy(*keys).agg(F.approx_count_distinct("_v", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = base.join(small, [base[k].eqNullSafe(small[k]) for k in keys], "left_semi") \
-        .groupBy(*keys).agg(F.countDistinct("_v").alias("_exact"))
-    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(*[est[k] for k in keys],
-                         F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("distinct"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, size))

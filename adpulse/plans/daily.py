@@ -17,7 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.numeric import money_ratio, pct, rounded_ratio, unscaled
-from adpulse.functions.predicates import in_period, last_full_days
+from adpulse.functions.predicates import in_period, last_full_days, wall_clock
 from adpulse.operators.aggregate import share_of_total, with_scalars
 from adpulse.operators.joins import align_series
 from adpulse.plans.common import app_events, day_after_last_event
@@ -99,10 +99,9 @@ def yesterday_snapshot(app: DataFrame, as_of: dt.date) -> DataFrame:
     """One row for ``as_of - 1``: active users, installs, revenue and ARPU, each on its clock."""
     day = as_of - dt.timedelta(days=1)
     lo, hi = _day_bounds(day)
-    lo_ts, hi_ts = F.lit(dt.datetime(lo.year, lo.month, lo.day)), F.lit(dt.datetime(hi.year, hi.month, hi.day))
 
     def within(c: str) -> Column:
-        return (F.col(c) >= lo_ts.cast("timestamp_ntz")) & (F.col(c) < hi_ts.cast("timestamp_ntz"))
+        return (F.col(c) >= wall_clock(lo)) & (F.col(c) < wall_clock(hi))
 
     rows = app.where(within("create_time") | within("install_time") | within("event_time"))
     g = rows.agg(
@@ -195,25 +194,26 @@ def send_daily_card(card: DataFrame, sender) -> str:
 
 
 def daily_report_job(app: DataFrame, out_dir: str, start: dt.date | None = None, end: dt.date | None = None,
-                     run_date: dt.date | None = None) -> DataFrame:
+                     run_date: dt.date | None = None, sender=None) -> DataFrame:
     """Write the daily report tables for ``[start, end)``; returns the per-day detail.
 
     The default period is the seven full days before ``run_date`` (today when
     not given). The rows touching the period on any clock are written once and
-    every table is computed from that copy.
+    every table is computed from that copy; it also holds the day before the
+    period, which the day-over-day table compares with. With a ``sender`` (a
+    callable taking a text) the day's chat card is handed to it at the end.
     """
     if start is None or end is None:
         start, end = last_full_days(run_date or dt.date.today(), 7)
     spark = app.sparkSession
 
-    def on(c: str) -> Column:
-        return (F.col(c) >= F.lit(dt.datetime(start.year, start.month, start.day)).cast("timestamp_ntz")) & \
-               (F.col(c) < F.lit(dt.datetime(end.year, end.month, end.day)).cast("timestamp_ntz"))
+    def on(c: str, first: dt.date = start) -> Column:
+        return (F.col(c) >= wall_clock(first)) & (F.col(c) < wall_clock(end))
 
     base_path = f"{out_dir}/_base"
     keep = ["event_name", "event_time", "install_time", "create_time", "user_id", "country_code",
             "revenue_usd", "event_day"]
-    app.where(on("event_time") | on("install_time") | on("create_time")).select(*keep) \
+    app.where(on("event_time", start - dt.timedelta(days=1)) | on("install_time") | on("create_time")).select(*keep) \
         .write.mode("overwrite").parquet(base_path)
     base = spark.read.parquet(base_path)
     tables = {
@@ -229,6 +229,8 @@ def daily_report_job(app: DataFrame, out_dir: str, start: dt.date | None = None,
     }
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    if sender is not None:
+        send_daily_card(daily_card_summary(app, end), sender)
     return spark.read.parquet(f"{out_dir}/daily_detail").orderBy(F.col("day").desc())
 
 

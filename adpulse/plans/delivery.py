@@ -408,8 +408,10 @@ def run_suite(events: DataFrame, out_dir: str, start=None, end=None, country=Non
 
     spark = events.sparkSession
     base_path = f"{out_dir}/_base"
-    delivery_base(events, start, end, country).write.mode("overwrite").partitionBy("day").parquet(base_path)
-    base = spark.read.parquet(base_path).select(*AD_COLUMNS)
+    # Static overwrite: days of an earlier run in the same folder must not stay.
+    rows = delivery_base(events, start, end, country)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(base_path)
+    base = spark.read.schema(rows.schema).parquet(base_path).select(*AD_COLUMNS)
 
     def publish(name: str) -> tuple[str, str]:
         path = f"{out_dir}/{name}"
@@ -521,8 +523,8 @@ def run_daily_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_event_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from adpulse.sources.tables import read_log
-    return event_log_quality(read_log(spark, tables_dir, "ad_events"))
+    from adpulse.sources.tables import read_table
+    return event_log_quality(read_table(spark, tables_dir, "ad_events"))
 
 
 def run_ad_diagnostics_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

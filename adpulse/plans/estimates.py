@@ -1,10 +1,9 @@
 """Estimated reports for long periods and fast dashboards, with stated error bounds.
 
-Distinct users are HyperLogLog++ sketches (``approx_count_distinct`` asked for a
-2% relative standard deviation, 4096 registers, about 1.7% in practice), merged
-map-side like any aggregate, so the
-shuffle carries fixed-size sketches instead of user ids. The top failing
-models come from a mergeable heavy-hitter summary in one pass.
+Distinct users are HyperLogLog sketches, merged map-side like any aggregate, so the
+shuffle carries sketches of bounded size instead of user ids and each report is one
+grouping of one scan. The top failing models come from a mergeable heavy-hitter
+summary.
 """
 
 from __future__ import annotations
@@ -17,27 +16,21 @@ from adpulse.operators.sketches import distinct_estimate, heavy_hitters
 from adpulse.plans.common import ad_events, app_events
 from adpulse.plans.delivery import envelope_reason, failed_loads, placement_label
 
-RSD = 0.02
 
+def approx_daily_active_users(app: DataFrame, start=None, end=None) -> DataFrame:
+    """Daily active users and registrations as sketches; impressions exact."""
+    rows = in_period(app, "create_time", start, end).where(F.col("create_time").isNotNull())
+    return rows.groupBy(F.to_date("create_time").alias("day")).agg(
+        distinct_estimate("user_id").alias("dau"),
+        distinct_estimate(F.when(F.col("event_name") == "lf_register", F.col("user_id"))).alias("registrations"),
+        F.count_if(F.col("event_name") == "af_ad_view").alias("impressions")).orderBy("day")
 
-def approx_daily_active_users(app: DataFrame, start=None, end=None, rsd: float = RSD) -> DataFrame:
-    """Daily active users and registrations as sketches (exact on small days); impressions exact."""
-    rows = in_period(app, "create_time", start, end).where(F.col("create_time").isNotNull()) \
-        .withColumn("day", F.to_date("create_time"))
-    imps = rows.groupBy("day").agg(F.count_if(F.col("event_name") == "af_ad_view").alias("impressions"))
-    dau = distinct_estimate(rows, ["day"], "user_id", rsd).withColumnRenamed("distinct", "dau")
-    regs = distinct_estimate(rows, ["day"], F.when(F.col("event_name") == "lf_register", F.col("user_id")), rsd) \
-        .withColumnRenamed("distinct", "registrations")
-    return imps.join(dau, "day").join(regs, "day").select("day", "dau", "registrations", "impressions") \
-        .orderBy("day")
 
-
-def approx_placement_affected_users(events: DataFrame, start=None, end=None, country=None,
-                                    rsd: float = RSD) -> DataFrame:
+def approx_placement_affected_users(events: DataFrame, start=None, end=None, country=None) -> DataFrame:
     """Users with failed loads per placement label and envelope reason, as sketches."""
     failed = failed_loads(events, start, end, country).select(
         placement_label().alias("placement_label"), envelope_reason().alias("reason"), "user_id")
-    g = distinct_estimate(failed, ["placement_label", "reason"], "user_id", rsd).withColumnRenamed("distinct", "users")
+    g = failed.groupBy("placement_label", "reason").agg(distinct_estimate("user_id").alias("users"))
     return g.orderBy(F.col("users").desc(), F.col("placement_label").asc_nulls_first(),
                      F.col("reason").asc_nulls_first())
 

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 BOM = "﻿"
 
+# Quotes are doubled and edge spaces kept, so that text comes back as it was. Empty text is written as "" and null as nothing.
+FORMAT = {"header": True, "lineSep": "\r\n", "encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+          "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Stands for a missing field while reading only; with Spark's default, "" would become null too.
+UNQUOTED_EMPTY = "\x00"
+
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[Column], bom: bool = True,
               single_file: bool = False) -> int:
@@ -29,14 +35,13 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[Column], bom: bool =
         out = out.withColumnRenamed(first, BOM + first)
     obs = Observation("csv_export")
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (out.write.mode("overwrite").option("header", True).option("lineSep", "\r\n")
-        .option("encoding", "UTF-8").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(path))
+    out.write.mode("overwrite").options(**FORMAT).csv(path)
     return int(obs.get["rows"])
 
 
 def read_csv(spark, path: str, schema, bom: bool = True) -> DataFrame:
     """Read an export written by :func:`write_csv` back with its schema."""
-    return (spark.read.schema(schema).option("header", True).option("lineSep", "\r\n")
-            .option("encoding", "UTF-8").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-            .csv(path))
+    rows = spark.read.schema(schema).options(**FORMAT, multiLine=True, nullValue=UNQUOTED_EMPTY).csv(path)
+    # A line feed inside a text is written as the file's line end; undoing that gives the text as it was.
+    return rows.select(*[F.replace(F.col(name), F.lit("\r\n"), F.lit("\n")).alias(name) if kind == "string" else F.col(name)
+                         for name, kind in rows.dtypes])

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_record"
 
 # Strict JSON: single-quoted text is not JSON, whatever the parser tolerates.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT}
 
 
 def _struct(fields: dict) -> T.StructType:
@@ -97,9 +97,25 @@ def _parse(df: DataFrame, text: str, schema: T.StructType, name: str, once: bool
     return df.withColumn(name, parsed)
 
 
+def _is_json(text: Column) -> Column:
+    """Whether the text is a JSON value of any kind; an object must also end the text."""
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    return F.try_parse_json(text).isNotNull() & (~bare.startswith("{") | bare.endswith("}"))
+
+
+def _is_object(data: Column, parsed: str) -> Column:
+    """Whether the text is one JSON object; the parser alone also takes blank text and text after the object."""
+    bare = F.btrim(data, F.lit(" \t\r\n"))
+    return F.coalesce(bare.startswith("{") & bare.endswith("}") & F.col(f"{parsed}.{CORRUPT}").isNull(), F.lit(False))
+
+
 def _json_boolean(data: Column, key: str, value: Column) -> Column:
     """True or false only for a JSON boolean; text such as ``"true"`` gives null."""
-    kind = _token_kind(data, key)
+    # A payload written as an object can hold the same key; its inner objects are emptied first.
+    flat = F.substring(data, 2, 2**31 - 1)
+    for _ in range(3):
+        flat = F.regexp_replace(flat, r"\{[^{}]+\}", "{}")
+    kind = F.when(_token_kind(data, "event_value") == "{", _token_kind(flat, key)).otherwise(_token_kind(data, key))
     return (F.when((kind == "t") & (value == "true"), F.lit(True))
             .when((kind == "f") & (value == "false"), F.lit(False)))
 
@@ -117,8 +133,7 @@ def decode_ad_events(raw: DataFrame, keep_parse_flags: bool = False, carry: tupl
     left out, for reports that read envelope fields and outcomes only.
     """
     step = _parse(raw, "data", AD_ENVELOPE, "_env", once=payload)
-    valid = F.col("data").isNotNull() & F.col(f"_env.{CORRUPT}").isNull()
-    step = step.withColumn("valid", valid)
+    step = step.withColumn("valid", _is_object(F.col("data"), "_env"))
 
     def envf(name: str) -> Column:
         return F.when(F.col("valid"), F.col(f"_env.{name}"))
@@ -160,7 +175,7 @@ def decode_ad_events(raw: DataFrame, keep_parse_flags: bool = False, carry: tupl
         for name in AD_PAYLOAD_COLUMNS:
             del cols[name]
     if keep_parse_flags and payload:
-        cols["payload_malformed"] = F.col("payload_text").isNotNull() & F.col(f"_pl.{CORRUPT}").isNotNull()
+        cols["payload_malformed"] = F.col("payload_text").isNotNull() & ~_is_json(F.col("payload_text"))
     return step.select([c.alias(n) for n, c in cols.items()] + [F.col(c) for c in carry])
 
 
@@ -174,7 +189,7 @@ def decode_app_events(raw: DataFrame, payload: bool = True) -> DataFrame:
     ``to_language``) are left out.
     """
     step = _parse(raw, "data", APP_ENVELOPE, "_env", once=payload)
-    step = step.withColumn("valid", F.col("data").isNotNull() & F.col(f"_env.{CORRUPT}").isNull())
+    step = step.withColumn("valid", _is_object(F.col("data"), "_env"))
 
     def envf(name: str) -> Column:
         return F.when(F.col("valid"), F.col(f"_env.{name}"))

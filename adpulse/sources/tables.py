@@ -60,24 +60,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table ``<base_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer partitions than task slots one partition per slot.
-
-    Parquet is split no finer than a row group, so a log stored as a few large
-    row groups would parse all of its JSON in one or two tasks. Only in that
-    case are the raw rows dealt round-robin over the slots (a small shuffle of
-    raw text, before any decoding). A large table already has more splits than
-    slots and is returned unchanged, with no shuffle. Filters and column
-    pruning still reach the scan below the redistribution.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
-def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a raw event log for decoding, spread over the task slots if its scan is narrow."""
-    return spread_small_scan(read_table(spark, base_dir, name))

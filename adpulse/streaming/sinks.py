@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.operators.state import latest_per_key
 
@@ -35,9 +36,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """All rows of a batch log (empty with ``schema`` when nothing was written yet)."""
+    schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
     if not _exists(spark, path):
-        return spark.createDataFrame([], schema.add(BATCH, "long"))
-    return spark.read.parquet(path)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:

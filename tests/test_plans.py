@@ -92,16 +92,3 @@ def test_with_scalars_attaches_one_row(spark):
     empty = rows.where(F.lit(False))
     got = with_scalars(rows, empty.agg(F.sum("v").alias("total"))).collect()
     assert {r.total for r in got} == {None}
-
-
-def test_narrow_log_scan_is_spread_over_task_slots(spark, sf001):
-    from adpulse.sources.tables import read_log, spread_small_scan
-
-    slots = spark.sparkContext.defaultParallelism
-    assert read_log(spark, sf001, "ad_events").rdd.getNumPartitions() >= slots
-    wide = spark.range(0, 1000, numPartitions=slots * 2)
-    assert spread_small_scan(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_small_scan(narrow)
-    assert spread.rdd.getNumPartitions() == slots
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
