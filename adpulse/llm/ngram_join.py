@@ -311,11 +311,16 @@ def overlap_classes(spark: SparkSession, docs: DataFrame, percent: int = THRESHO
     rows = rows.withColumn("tile", F.xxhash64("family", "band", F.least("own", "other"), F.greatest("own", "other")))
     rows = rows.select("tile", "set_id", "label", "size", "guest").join(sets.select("set_id", "bits"), "set_id")
     pairs = rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_in_tiles(percent), "a long, b long").distinct()
-    links = links.union(_verified(spark, docs, sets, pairs, percent))
+    more = _verified(spark, docs, sets, pairs, percent)
 
-    labels = written(spark, components(spark, links), "labels")
+    # The second round links whole classes: one link between two of them is enough.
+    side = {x: labels.select(F.col("node").alias(x), F.col("label").alias(f"label_{x}")) for x in "ab"}
+    between = more.join(side["a"], "a", "left").join(side["b"], "b", "left")
+    between = between.select(F.coalesce("label_a", "a").alias("a"), F.coalesce("label_b", "b").alias("b")).distinct()
+    merged = components(spark, between).select(F.col("node").alias("label"), F.col("label").alias("_merged"))
     members = members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    members = members.join(written(spark, merged, "labels"), "label", "left").withColumn("label", F.coalesce("_merged", "label")).drop("_merged")
     first = members.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     members = members.join(first, "label", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return members.select("doc_id", "n_shingles", "set_id", component.alias("component_id")), links
+    return members.select("doc_id", "n_shingles", "set_id", component.alias("component_id")), links.union(more)
