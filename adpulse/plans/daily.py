@@ -176,21 +176,53 @@ def daily_card_summary(app: DataFrame, as_of: dt.date) -> DataFrame:
     return with_scalars(with_scalars(snap, dod), top)
 
 
-def card_text(row) -> str:
-    """Plain-text body of the daily chat card from a ``daily_card_summary`` row."""
-    change = "n/a" if row["change_pct"] is None else f"{row['change_pct']:+.1f}% ({row['direction']})"
-    tops = ", ".join(c for c in (row["top_1"], row["top_2"], row["top_3"]) if c is not None) or "none"
-    return (f"Active users: {row['dau']:,}\nNew installs: {row['installs']:,}\n"
-            f"Ad revenue: ${row['revenue']:,.2f} ({change})\nARPU: ${row['arpu']:.4f}\n"
-            f"Top countries: {tops}")
+class CardRefused(RuntimeError):
+    pass
 
 
-def send_daily_card(card: DataFrame, sender) -> str:
-    """Hand the card row to ``sender`` (a callable taking the text); returns the text."""
-    row = card.first()
-    text = card_text(row)
-    sender(text)
-    return text
+def _money(value: str) -> Column:
+    return F.round(F.col(value).cast("decimal(38,4)"), 2).cast("string")
+
+
+def _lines(rows: DataFrame, heading: str, line: Column, order: Column) -> DataFrame:
+    """One row: the heading, then a line per row; for tables of a few rows."""
+    listed = F.array_sort(F.collect_list(F.struct(order.alias("order"), line.alias("line"))))
+    return rows.agg(F.concat(F.lit(heading + "\n"), F.array_join(F.transform(listed, lambda x: x["line"]), "\n")).alias("text"))
+
+
+def card_blocks(app: DataFrame, as_of: dt.date) -> DataFrame:
+    """The daily chat card's text in three blocks: yesterday, the seven days up to it, and the top countries."""
+    start, end = last_full_days(as_of, 7)
+    day = as_of - dt.timedelta(days=1)
+    change = F.abs("change_pct").cast("decimal(20,1)").cast("string")
+    trend = F.when(F.col("direction") == "up", F.concat(F.lit("🟢 环比 +"), change, F.lit("%"))) \
+        .when(F.col("direction") == "down", F.concat(F.lit("🔴 环比 -"), change, F.lit("%"))) \
+        .when(F.col("direction") == "flat", F.concat(F.lit("➖ 环比 +"), change, F.lit("%"))).otherwise("")
+    yesterday = with_scalars(yesterday_snapshot(app, as_of), revenue_day_over_day(app, as_of).select("change_pct", "direction")).select(F.concat_ws(
+        "\n", F.lit(f"**{day.year}年{day.month:02d}月{day.day:02d}日**"),
+        F.concat(F.lit("🆕 新增安装：**"), "installs", F.lit("** 人")),
+        F.concat(F.lit("💰 广告收入：**$"), _money("revenue"), F.lit("** "), trend),
+        F.concat(F.lit("📊 ARPU：**$"), _money("arpu"), F.lit("**")),
+        F.concat(F.lit("👥 DAU（参考）：**"), "dau", F.lit("**"))).alias("text"))
+    days = _lines(daily_detail(app, start, end), "**📈 逐日趋势**", F.concat(
+        F.lit(" "), F.date_format("day", "MM/dd"), F.lit(": 安装 **"), "installs", F.lit("**人 收入 **$"), _money("revenue"),
+        F.lit("** ARPU **$"), _money("arpu"), F.lit("**")), -F.unix_date("day"))
+    countries = _lines(top_countries(app, start, end), "**🌏 国家收入 Top 3**", F.concat(
+        F.lit(" • **"), "country", F.lit("**: $"), _money("revenue")), F.col("rank"))
+    blocks = [rows.select(F.lit(block).alias("block"), "text") for block, rows in enumerate((yesterday, days, countries), 1)]
+    return blocks[0].union(blocks[1]).union(blocks[2]).orderBy("block")
+
+
+def deliver_daily_card(app: DataFrame, as_of: dt.date, sender=None) -> DataFrame:
+    """The card's blocks, handed to ``sender`` as one message when there is one.
+
+    ``sender`` takes the list of the three texts; it returns False to refuse them,
+    which raises ``CardRefused``.
+    """
+    blocks = card_blocks(app, as_of)
+    if sender is not None and sender([row["text"] for row in blocks.collect()]) is False:
+        raise CardRefused(f"the daily card of {as_of} was refused")
+    return blocks
 
 
 def daily_report_job(app: DataFrame, out_dir: str, start: dt.date | None = None, end: dt.date | None = None,
@@ -201,7 +233,7 @@ def daily_report_job(app: DataFrame, out_dir: str, start: dt.date | None = None,
     not given). The rows touching the period on any clock are written once and
     every table is computed from that copy; it also holds the day before the
     period, which the day-over-day table compares with. With a ``sender`` (a
-    callable taking a text) the day's chat card is handed to it at the end.
+    callable taking a list of texts) the day's chat card is handed to it at the end.
     """
     if start is None or end is None:
         start, end = last_full_days(run_date or dt.date.today(), 7)
@@ -230,7 +262,7 @@ def daily_report_job(app: DataFrame, out_dir: str, start: dt.date | None = None,
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     if sender is not None:
-        send_daily_card(daily_card_summary(app, end), sender)
+        deliver_daily_card(app, end, sender)
     return spark.read.parquet(f"{out_dir}/daily_detail").orderBy(F.col("day").desc())
 
 
@@ -320,3 +352,7 @@ def run_daily_metrics_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     refresh_daily_metrics(app, store, as_of, days)
     refresh_daily_metrics(app, store, as_of, days)
     return read_daily_metrics(spark, store)
+
+
+def run_daily_card_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliver_daily_card(app_events(spark, tables_dir, payload=False), day_after_last_event(spark, tables_dir))

@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_CTES = {"ad_decoded": "decoded_ad_events.sql", "app_decoded": "decoded_app_events.sql"}
+_CTES = {"ad_decoded": "decoded_ad_events.sql", "app_decoded": "decoded_app_events.sql",
+         "request_journeys": "decoded_request_journeys.sql"}
 
 
 def _read(filename: str) -> str:

@@ -25,6 +25,15 @@ APP_EVENTS = T.StructType([
     T.StructField("data", T.StringType()),
 ])
 
+AD_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("event_name", T.StringType()),
+    T.StructField("event_time", T.TimestampNTZType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("placement", T.StringType()),
+    T.StructField("result", T.StringType()),
+])
+
 PRODUCTS = T.StructType([
     T.StructField(name, T.StringType())
     for name in ("product", "mode", "has_coins", "has_cashout", "has_membership",
@@ -47,6 +56,7 @@ TASKS = T.StructType([
 SCHEMAS = {
     "ad_events": AD_EVENTS,
     "app_events": APP_EVENTS,
+    "ad_requests": AD_REQUESTS,
     "products": PRODUCTS,
     "economy": ECONOMY,
     "tasks": TASKS,

@@ -6,7 +6,7 @@ import datetime as dt
 import decimal
 import math
 
-TABLES = ("ad_events", "app_events", "products", "economy", "tasks")
+TABLES = ("ad_events", "app_events", "ad_requests", "products", "economy", "tasks")
 
 
 def duckdb_rows(sql: str, tables_dir: str):
