@@ -7,9 +7,10 @@ tiles of similar set size, where bit counts of hashed signatures bound the overl
 from above; only what passes is decided by intersecting the sorted sets.
 
 Groups of near copies would give a pair for every two of their members. A first
-round therefore tests each text against two others, and the second round tests all
-remaining pairs between texts that are not yet in one class: every link either is
-tested or joins texts that are already connected, so classes are exact.
+round therefore tests each text against a few others, a second one each text against
+its closest ones outside its class by signature, and the last round tests all pairs
+that are still in different classes: every link either is tested or joins texts that
+are already connected, so classes are exact.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ THRESHOLD_PERCENT = 75
 COUNT_CELLS, CELLS_PER_ROW = 1 << 20, 1 << 14
 #: Rows of a tile; larger ones are cut into blocks that meet pairwise.
 TILE_ROWS = 2048
+#: Others that the first round tests each set against, and the second one in each tile.
+FIRST_TESTS, CLOSEST = 6, 2
 
 _WORD_BYTES = np.ones(256, bool)
 _WORD_BYTES[[32, *range(9, 14)]] = False
@@ -193,8 +196,11 @@ def _may_link(percent: int):
     return run
 
 
-def _in_tiles(percent: int):
-    """Pairs of different classes in each tile whose signatures allow enough overlap; rows come sorted by tile."""
+def _in_tiles(percent: int, closest: int | None):
+    """Pairs of different classes in each tile whose signatures allow enough overlap; rows come sorted by tile.
+
+    With ``closest``, each set gives only so many, those whose signatures allow the most.
+    """
     fields = ["set_id", "label", "size", "guest"]
 
     def pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +211,11 @@ def _in_tiles(percent: int):
         left, right = [], []
         for row in np.flatnonzero(~guest.astype(bool)):
             other = np.flatnonzero((label != label[row]) & (guest.astype(bool) | (name > name[row])) & (100 * np.minimum(size, size[row]) >= percent * np.maximum(size, size[row])))
-            other = other[_linked(overlap_bound(marks[row], marks[other], size[row], size[other]), size[row] + size[other], percent)]
+            bound, total = overlap_bound(marks[row], marks[other], size[row], size[other]), size[row] + size[other]
+            likely = np.flatnonzero(_linked(bound, total, percent))
+            if closest is not None:
+                likely = likely[np.argsort(-bound[likely] / total[likely], kind="stable")[:closest]]
+            other = other[likely]
             left.append(np.minimum(name[row], name[other]))
             right.append(np.maximum(name[row], name[other]))
         return np.concatenate(left or [name[:0]]), np.concatenate(right or [name[:0]])
@@ -260,6 +270,25 @@ def _verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: Data
     return written(spark, both.select("a", "b", "one", "two").mapInArrow(_intersect(percent), "a long, b long"), "verified-links")
 
 
+def _open_pairs(spark: SparkSession, shared: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, closest: int | None = None) -> DataFrame:
+    """Pairs of sets that share a shingle, lie in different classes and may link."""
+    open_keys = shared.select("key", "set_id", "size").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    open_keys = written(spark, open_keys, "labelled-shingles")
+    # Sets that share one of these often share many. All keys with the same smallest class go into one tile, so a set
+    # enters it once and a pair is tested once, not under every key.
+    mixed_keys = open_keys.groupBy("key").agg(F.min("label").alias("family"), F.max("label").alias("_last")).where("family <> _last").drop("_last")
+    band = F.floor(F.log("size") / float(np.log(100 / percent)) + 1e-9)  # sets that link lie in one band or in neighbours
+    rows = open_keys.join(mixed_keys, "key").select("family", "set_id", "label", "size").distinct().withColumn("band", band)
+    rows = rows.withColumn("guest", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", F.col("band") + F.col("guest"))
+    homes = rows.groupBy("family", "band").agg(F.count(F.lit(1)).alias("n"), F.min("guest").alias("x"), F.min("label").alias("y"), F.max("label").alias("z"))
+    homes = homes.where("x = 0 and y <> z").select("family", "band", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks"))
+    rows = rows.join(homes, ["family", "band"]).withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumn("tile", F.xxhash64("family", "band", F.least("own", "other"), F.greatest("own", "other")))
+    rows = rows.select("tile", "set_id", "label", "size", "guest").join(sets.select("set_id", "bits"), "set_id")
+    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_in_tiles(percent, closest), "a long, b long").distinct()
+
+
 def overlap_classes(spark: SparkSession, docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> tuple[DataFrame, DataFrame]:
     """Classes of documents connected by links of at least ``percent`` Jaccard similarity.
 
@@ -285,35 +314,21 @@ def overlap_classes(spark: SparkSession, docs: DataFrame, percent: int = THRESHO
     shared = written(spark, keys.repartition("key").sortWithinPartitions("key", "tag").mapInArrow(
         _shared_keys, "key long, set_id long, size int, lead long, lead_size int"), "shared-shingles")
 
-    # First round: two of the sets that come first under a shared shingle.
+    # First round: a few of the sets that come first under a shared shingle.
     near = shared.where(f"lead <> set_id and 100 * least(size, lead_size) >= {percent} * greatest(size, lead_size)")
-    order = F.xxhash64("set_id", "lead")
-    two = near.groupBy("set_id").agg(F.min_by("lead", order).alias("x"), F.max_by("lead", order).alias("y"))
-    pairs = two.select(F.explode(F.array("x", "y")).alias("lead"), "set_id").select(F.least("lead", "set_id").alias("a"), F.greatest("lead", "set_id").alias("b")).distinct()
+    few = near.groupBy("set_id").agg(F.array(*[F.min_by("lead", F.xxhash64("set_id", "lead", F.lit(turn))) for turn in range(FIRST_TESTS)]).alias("leads"))
+    pairs = few.select(F.explode(F.array_distinct("leads")).alias("lead"), "set_id").select(F.least("lead", "set_id").alias("a"), F.greatest("lead", "set_id").alias("b")).distinct()
     side = {x: sets.select(F.col("set_id").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab"}
     pairs = pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(_may_link(percent), "a long, b long")
     links = _verified(spark, docs, sets, pairs, percent)
     labels = written(spark, components(spark, links), "labels")
 
-    # Second round: all pairs that share a shingle and are not connected yet.
-    open_keys = shared.select("key", "set_id", "size").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    open_keys = written(spark, open_keys, "labelled-shingles")
-    # Sets that share one of these often share many. All keys with the same smallest class go into one tile, so a set
-    # enters it once and a pair is tested once, not under every key.
-    mixed_keys = open_keys.groupBy("key").agg(F.min("label").alias("family"), F.max("label").alias("_last")).where("family <> _last").drop("_last")
-    band = F.floor(F.log("size") / float(np.log(100 / percent)) + 1e-9)  # sets that link lie in one band or in neighbours
-    rows = open_keys.join(mixed_keys, "key").select("family", "set_id", "label", "size").distinct().withColumn("band", band)
-    rows = rows.withColumn("guest", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("band", F.col("band") + F.col("guest"))
-    homes = rows.groupBy("family", "band").agg(F.count(F.lit(1)).alias("n"), F.min("guest").alias("x"), F.min("label").alias("y"), F.max("label").alias("z"))
-    homes = homes.where("x = 0 and y <> z").select("family", "band", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks"))
-    rows = rows.join(homes, ["family", "band"]).withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumn("tile", F.xxhash64("family", "band", F.least("own", "other"), F.greatest("own", "other")))
-    rows = rows.select("tile", "set_id", "label", "size", "guest").join(sets.select("set_id", "bits"), "set_id")
-    pairs = rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_in_tiles(percent), "a long, b long").distinct()
-    more = _verified(spark, docs, sets, pairs, percent)
+    # Second round: the closest sets outside each class. Last round: all pairs that are not connected yet.
+    links = links.union(_verified(spark, docs, sets, _open_pairs(spark, shared, labels, sets, percent, CLOSEST), percent))
+    labels = written(spark, components(spark, links), "labels")
+    more = _verified(spark, docs, sets, _open_pairs(spark, shared, labels, sets, percent), percent)
 
-    # The second round links whole classes: one link between two of them is enough.
+    # The last round links whole classes: one link between two of them is enough.
     side = {x: labels.select(F.col("node").alias(x), F.col("label").alias(f"label_{x}")) for x in "ab"}
     between = more.join(side["a"], "a", "left").join(side["b"], "b", "left")
     between = between.select(F.coalesce("label_a", "a").alias("a"), F.coalesce("label_b", "b").alias("b")).distinct()
