@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,14 +33,13 @@ def share_of_total(df: DataFrame, measures: dict[str, Column], by=None) -> DataF
 
     ``measures`` maps a new column name to an aggregate over ``df`` (for example
     ``{"total": F.sum("events")}``). Without ``by`` the totals are one global
-    row, attached as a scalar subquery; with ``by`` they are joined on those keys.
+    row, attached as a scalar subquery; with ``by`` they are windows over those
+    keys, so ``df`` is computed once and rows with null keys share a total.
     """
     keys = _cols(by)
-    aggs = [expr.alias(name) for name, expr in measures.items()]
     if not keys:
-        return with_scalars(df, df.agg(*aggs))
-    totals = df.groupBy(*keys).agg(*aggs)
-    return df.join(totals, on=keys, how="left")
+        return with_scalars(df, df.agg(*[expr.alias(name) for name, expr in measures.items()]))
+    return df.withColumns({name: expr.over(Window.partitionBy(*keys)) for name, expr in measures.items()})
 
 
 def with_total(detail: DataFrame, key: str, total_label: str, sums: Sequence[str],

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,8 +38,9 @@ def period_change(df: DataFrame, day: str, measure: str, by: Sequence[str] = (),
                   previous: str = "previous", days: int = 1) -> DataFrame:
     """Attach the measure of the same keys ``days`` calendar days earlier.
 
-    Written as an equi-join on ``(by, day - days)`` of aggregated rows, so a
-    missing day yields null rather than the value of an older day.
+    ``df`` holds aggregated rows, one per key and day. The window's frame is
+    exactly that earlier day, so a missing day yields null rather than the value
+    of an older one. A row without a day has no earlier day.
     """
-    prev = df.select(*by, F.date_add(F.col(day), days).alias(day), F.col(measure).alias(previous))
-    return df.join(prev, on=[*by, day], how="left")
+    earlier = Window.partitionBy(*by).orderBy(F.unix_date(F.col(day))).rangeBetween(-days, -days)
+    return df.withColumn(previous, F.when(F.col(day).isNotNull(), F.max(measure).over(earlier)))

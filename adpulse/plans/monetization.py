@@ -184,7 +184,7 @@ def placement_health(ads: DataFrame, app: DataFrame, start=None, end=None) -> Da
     return out.orderBy(F.col("revenue").desc(), F.col("placement").asc_nulls_first())
 
 
-LEVELS = {0: "day_country_placement", 1: "day_country", 3: "day", 7: "total"}
+LEVELS = {0: "day_country_placement", 1: "day_country", 3: "day"}
 
 
 def revenue_rollup(app: DataFrame, start=None, end=None) -> DataFrame:
@@ -195,15 +195,16 @@ def revenue_rollup(app: DataFrame, start=None, end=None) -> DataFrame:
     rows = impressions(app, start, end).select(
         F.col("event_day").alias("day"), F.coalesce(F.col("country_code"), F.lit("Unknown")).alias("country"),
         F.coalesce(F.col("ad_placement"), F.lit("other")).alias("placement"), "revenue")
-    r = rows.rollup("day", "country", "placement").agg(
+    keys = [F.col(name) for name in ("day", "country", "placement")]
+    r = rows.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("impressions"), F.sum("revenue").alias("_r"))
     lvl = None
     for gid, name in LEVELS.items():
         lvl = F.when(F.col("_gid") == gid, name) if lvl is None else lvl.when(F.col("_gid") == gid, name)
-    parts = r.where(F.col("_gid") != 7).select(lvl.alias("level"), "day", "country", "placement",
-                                              "impressions", F.round("_r", 4).cast("double").alias("revenue"))
-    spark = app.sparkSession
-    total = spark.range(1).join(r.where(F.col("_gid") == 7), F.lit(True), "left").select(
+    parts = r.select(lvl.alias("level"), "day", "country", "placement",
+                     "impressions", F.round("_r", 4).cast("double").alias("revenue"))
+    by_day = F.col("_gid") == 3  # an aggregate without keys gives its row even when there are no days
+    total = r.agg(F.sum(F.when(by_day, F.col("impressions"))).alias("impressions"), F.sum(F.when(by_day, F.col("_r"))).alias("_r")).select(
         F.lit("total").alias("level"), F.lit(None).cast("date").alias("day"),
         F.lit(None).cast("string").alias("country"), F.lit(None).cast("string").alias("placement"),
         F.coalesce(F.col("impressions"), F.lit(0)).cast("long").alias("impressions"),

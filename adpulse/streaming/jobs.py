@@ -168,14 +168,21 @@ def _spikes(df: DataFrame, min_loads: int, threshold_pct: float) -> DataFrame:
 def start_failure_spike_alerts(spark: SparkSession, source: str, out_dir: str, min_loads: int = 100,
                                threshold_pct: float = 50, trigger: dict | None = None,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Hourly load and failure counts; every batch also appends the hours now over the thresholds."""
+    """Hourly load and failure counts, and one alert for each hour, in the batch that takes it over the thresholds.
+
+    Loads without a time belong to no hour.
+    """
     ads = decode_ad_events(read_stream(spark, source, AD_EVENTS, max_files_per_trigger))
     loads = ads.where(F.col("event_name") == "ad_load")
-    agg = loads.groupBy(F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("window_start")).agg(
+    agg = loads.groupBy(F.window("event_time", "1 hour").alias("hour")).agg(
         F.count(F.lit(1)).alias("loads"), F.count_if(F.col("outcome") == "failed").alias("load_failed"))
+    agg = agg.select(F.col("hour.start").alias("window_start"), "loads", "load_failed")
 
     def alerts(df: DataFrame, batch_id: int) -> None:
-        write_batch(_spikes(df, min_loads, threshold_pct), batch_id, f"{out_dir}/alerts")
+        # Only earlier batches count, so a repeated attempt writes the same alerts again.
+        told = read_log(df.sparkSession, f"{out_dir}/alerts", HOUR_COUNTS).where(F.col(BATCH) < batch_id)
+        new = _spikes(df, min_loads, threshold_pct).join(told.select("window_start"), "window_start", "left_anti")
+        write_batch(new, batch_id, f"{out_dir}/alerts")
 
     return _start(agg, out_dir, batch_log_writer(f"{out_dir}/log", then=alerts), trigger=trigger)
 

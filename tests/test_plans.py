@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from adpulse.operators.state import period_change
 from adpulse.plans import common, daily, delivery, funnel, monetization
 
 
@@ -92,3 +93,21 @@ def test_with_scalars_attaches_one_row(spark):
     empty = rows.where(F.lit(False))
     got = with_scalars(rows, empty.agg(F.sum("v").alias("total"))).collect()
     assert {r.total for r in got} == {None}
+
+
+def test_comparisons_with_other_days_and_totals_read_the_log_once(spark, sf001):
+    ev, app = common.ad_events(spark, sf001), common.app_events(spark, sf001)
+    for df in (delivery.daily_failure_reasons(ev), monetization.version_revenue_trend(app)):
+        df.collect()
+        assert scans(df) == 1
+    rollup = monetization.revenue_rollup(app)
+    rollup.collect()
+    assert "NestedLoopJoin" not in final_plan(rollup) and "CartesianProduct" not in final_plan(rollup)
+
+
+def test_change_from_an_earlier_day_needs_that_very_day(spark):
+    days = spark.createDataFrame([("a", "2026-07-01", 5), ("a", "2026-07-02", 7), ("a", "2026-07-04", 9), ("b", "2026-07-02", 1), ("a", None, 3), (None, "2026-07-01", 2), (None, "2026-07-02", 4)], "k string, d string, n int")
+    days = days.withColumn("d", F.to_date("d"))
+    got = {(r["k"], str(r["d"])): r["previous"] for r in period_change(days, "d", "n", by=["k"]).collect()}
+    assert got == {("a", "2026-07-01"): None, ("a", "2026-07-02"): 5, ("a", "2026-07-04"): None, ("b", "2026-07-02"): None,
+                   ("a", "None"): None, (None, "2026-07-01"): None, (None, "2026-07-02"): 2}

@@ -104,6 +104,8 @@ def test_stream_failure_spikes(spark, sf0001, ad_stream):
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome") == "failed").alias("f"))
     expect = sorted(r["h"] for r in hours.where((F.col("n") >= 3) & (F.col("f") * 2 >= F.col("n"))).collect())
     assert [r["window_start"] for r in got] == expect and len(expect) > 0
+    alerts = [r["window_start"] for r in spark.read.parquet(f"{out}/alerts").collect()]
+    assert len(alerts) == len(set(alerts)) and set(expect) <= set(alerts)  # one alert an hour, however many batches touch it
 
 
 def test_stream_daily_revenue(spark, sf0001, app_stream):
