@@ -7,7 +7,7 @@ of ``strength`` pseudo-loads (global -> model -> model+OS -> model+OS+network ->
 full combination). Rare combinations therefore inherit their parent's rate
 instead of a noisy 0% or 100%. Training is a handful of grouped aggregations
 and equi-joins of aggregated tables; scoring is one join on the combination
-keys with fall-back to the coarser levels.
+keys, and combinations that training never saw get the global rate.
 """
 
 from __future__ import annotations
