@@ -81,8 +81,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archive(spark, table(spark, folder, "pages"), path)
     records = warc.read_archive(spark, path, {"payload_bytes": lambda x: F.octet_length(x).cast("long"), "payload_digest": F.sha1})
     held = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes"), F.col("payload_digest").alias("_digest"))
-    held = held.dropDuplicates(["refers_to"])
-    return records.join(held, "refers_to", "left").select(
+    held = held.dropDuplicates(["refers_to"]).withColumn("_spread", F.col("refers_to"))
+    # Responses refer to nothing; the second key keeps them from meeting in one task.
+    records = records.withColumn("_spread", F.coalesce("refers_to", "page_id"))
+    return records.join(held, ["refers_to", "_spread"], "left").select(
         "page_id", F.coalesce("_bytes", "payload_bytes").alias("payload_bytes"), F.coalesce("_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to")
 
 
