@@ -2,13 +2,16 @@
 
 With the hash of every prefix of a text, the hash of any span takes one subtraction,
 so two spans can be compared without reading them, and the longest common extension
-of two places is found by binary search. A fingerprint keeps a few of these hashes,
-from the start and from the end: enough to tell how much two texts share there.
+of two places is found by binary search. A fingerprint keeps a few of these hashes from
+the start and from the end, and one of every span between places that the characters
+around them pick. An edit changes only the spans it touches, so texts with many small
+edits still share the others, wherever these stand.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.arrays import spread
+
 PRIME = 2**31 - 1
 BASE = 1_103_515_245
 #: Checkpoints a fingerprint keeps from each end at most.
 CHECKPOINTS = 32
+#: A span starts where the hash of so many characters is the least within a reach, a power of two, to both sides.
+ANCHOR, REACH = 8, 16
+#: Longer spans, as in runs of one character, are cut; the length takes two hexadecimal digits.
+LONGEST_SPAN = 255
 
 
 class _Powers:
@@ -60,11 +69,29 @@ class Prefixes:
                 high = middle - 1
         return low
 
+    def cuts(self) -> np.ndarray:
+        """Start of every span, and the end of the text; whether a place is a start depends on the characters near it."""
+        places = np.arange(max(0, self.size - ANCHOR + 1))
+        hashes, beyond = self.spans(places, places + ANCHOR), np.full(REACH, PRIME)
+        least, width = np.concatenate((beyond, hashes, beyond)), 1
+        while width < REACH:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        starts = np.flatnonzero((hashes < least[:len(hashes)]) & (hashes <= least[REACH + 1:]))
+        edges = np.unique(np.concatenate(([0], starts, [self.size])))
+        count = -(-np.diff(edges) // LONGEST_SPAN)
+        return np.append(np.repeat(edges[:-1], count) + LONGEST_SPAN * spread(np.zeros(len(count), np.int64), count), self.size)
+
     def fingerprint(self) -> str:
-        """Length, hash of the whole text, and hashes of its beginnings and ends at multiples of a power of two."""
+        """Length, hash of the whole text, hashes of its beginnings and ends at multiples of a power of two, and all spans.
+
+        A span is given by its hash and its length.
+        """
         places = np.arange(1, self.size // _step(self.size) + 1) * _step(self.size)
         begins, ends = self.spans(np.zeros_like(places), places), self.spans(self.size - places, np.full_like(places, self.size))
-        return f"{self.size:x}.{int(self.spans(0, self.size)):08x}.{_hex(begins)}.{_hex(ends)}"
+        cuts = self.cuts()
+        spans = np.empty(len(cuts) - 1, [("hash", ">u4"), ("length", "u1")])
+        spans["hash"], spans["length"] = self.spans(cuts[:-1], cuts[1:]), np.diff(cuts)
+        return f"{self.size:x}.{int(self.spans(0, self.size)):08x}.{_hex(begins)}.{_hex(ends)}.{spans.tobytes().hex()}"
 
 
 def _step(size: int) -> int:
@@ -75,11 +102,19 @@ def _hex(values: np.ndarray) -> str:
     return values.astype(">u4").tobytes().hex()
 
 
+def _spans(part: str) -> Counter[str]:
+    return Counter(part[k:k + 10] for k in range(0, len(part), 10))
+
+
 def likeness(one: str, two: str) -> float:
-    """Share of the longer text that lies in a common beginning or a common end, as far as checkpoints show; 1 if equal."""
+    """Share of the longer text that both have in common; 1 if equal.
+
+    This is what lies in common spans, in any order, or in a common beginning and end
+    as far as checkpoints show, whichever is more.
+    """
     if one == two:
         return 1.0
-    (first, _, *one), (second, _, *two) = one.split("."), two.split(".")
+    (first, _, *one, some), (second, _, *two, others) = one.split("."), two.split(".")
     first, second = int(first, 16), int(second, 16)
     step = max(_step(first), _step(second))
     shared = 0
@@ -93,7 +128,8 @@ def likeness(one: str, two: str) -> float:
             else:
                 high = middle - 1
         shared += low * step
-    return min(shared, first, second) / max(first, second)
+    common = sum(int(span[8:], 16) * count for span, count in (_spans(some) & _spans(others)).items())
+    return min(max(shared, common), first, second) / max(first, second)
 
 
 def with_neighbours(docs: DataFrame) -> DataFrame:

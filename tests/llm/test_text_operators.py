@@ -229,6 +229,20 @@ def test_prefix_hashes_compare_spans_and_texts(spark, docs):
         assert 0 <= got[number].near_next <= 1 and (len(text) < 100 or got[number].near_edited > 0.5)
 
 
+def test_texts_with_scattered_edits_are_alike():
+    def likeness(one, two):
+        return fingerprints.likeness(fingerprints.Prefixes(one).fingerprint(), fingerprints.Prefixes(two).fingerprint())
+
+    for size in (200, 20_000):
+        words = prose(size).split()
+        edited = " ".join("changed" if k % 50 == 3 or k == size - 2 else word for k, word in enumerate(words))
+        assert likeness(" ".join(words), edited) > 0.6
+        assert likeness(" ".join(words), " ".join(words[size // 2:] + words[:size // 2])) > 0.8
+        assert likeness(" ".join(words), prose(size)) < 0.1
+    assert likeness("a" + "x" * 5000 + "b", "c" + "x" * 5000 + "d") > 0.9
+    assert likeness("", "x") == 0
+
+
 def test_encoder_cuts_like_the_tokenizer(tokenizer):
     from tokenizers import Tokenizer
 
