@@ -27,30 +27,33 @@ _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 #: Elements inside a line of text; all others end a block.
 _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base col embed hr img input link meta source track wbr br".split())
-#: What is never part of an article, by element and by the words of its class, id or role.
+#: What is never part of an article, by element and by the words of its class, id or role; "has-sidebar" names no sidebar.
 _ASIDE = frozenset("nav footer header aside form button select head menu dialog".split())
-_ASIDE_CLASS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|promo|related|share|sidebar|social|subscribe)(?:$|[\s_-])", re.IGNORECASE)
+_ASIDE_CLASS = re.compile(r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-])(?:ads?|advert\w*|banner|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|promo|related|share|sidebar|social|subscribe)(?:$|[\s_-])", re.IGNORECASE)
 _ARTICLE = frozenset({"article", "main"})
 
 #: One piece of a page: the text before a tag or None for the tag, its context, whether it lies in a marked article and beside it.
 Piece = tuple[str | None, str, bool, bool]
 
 
-def pieces(html: str) -> Iterator[Piece]:
+def pieces(html: str) -> list[Piece]:
     """Text and tags in page order, each with the innermost block element around it."""
-    open_elements: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    found: list[tuple[str | None, str, bool, int]] = []
+    open_elements = [("", "", False, 0)]
+    elements, parents, boxes, sizes = [""], [0], [False], [0]
     at = 0
     for match in _TOKEN.finditer(html):
-        _, context, article, aside = open_elements[-1]
+        _, context, article, number = open_elements[-1]
         if match.start() > at:
-            yield html[at:match.start()], context, article, aside
+            found.append((html[at:match.start()], context, article, number))
+            sizes[number] += match.start() - at
         at = match.end()
         name = (match["name"] or "").lower()
         if not name:
             continue
         if name in _INLINE:
             if name == "br":
-                yield " ", context, article, aside
+                found.append((" ", context, article, number))
             continue
         if match["close"]:
             depth = next((k for k in range(len(open_elements) - 1, 0, -1) if open_elements[k][0] == name), 0)
@@ -60,11 +63,47 @@ def pieces(html: str) -> Iterator[Piece]:
             if name in ("p", "li") and open_elements[-1][0] == name:
                 open_elements.pop()  # the next one ends it
             names = " ".join(x or y or z for x, y, z in _CLASS.findall(match["rest"]))
-            _, _, article, aside = open_elements[-1]
-            open_elements.append((name, f"{name}.{names}" if names else name, article or name in _ARTICLE, aside or name in _ASIDE or bool(_ASIDE_CLASS.search(names))))
-        yield None, name, open_elements[-1][2], open_elements[-1][3]
+            _, _, article, number = open_elements[-1]
+            open_elements.append((name, f"{name}.{names}" if names else name, article or name in _ARTICLE, len(elements)))
+            elements.append(name)
+            parents.append(number)
+            boxes.append(name in _ASIDE or bool(_ASIDE_CLASS.search(names)))
+            sizes.append(0)
+        found.append((None, name, *open_elements[-1][2:]))
     if at < len(html):
-        yield html[at:], *open_elements[-1][1:]
+        found.append((html[at:], *open_elements[-1][1:]))
+        sizes[open_elements[-1][3]] += len(html) - at
+    aside = _set_aside(elements, parents, boxes, sizes)
+    return [(text, context, article, aside[number]) for text, context, article, number in found]
+
+
+def _set_aside(elements: list[str], parents: list[int], boxes: list[bool], sizes: list[int]) -> list[bool]:
+    """Whether each element lies in a box beside the article; what wraps the article is no box, whatever its name.
+
+    The article is any marked one with over half the text of the longest. Without a
+    mark, a form or class with over half of the page's text and all its top headings
+    is a wrapper.
+    """
+    sizes, heads = sizes[:], [name == "h1" for name in elements]
+    for number in range(len(elements) - 1, 0, -1):
+        sizes[parents[number]] += sizes[number]
+        heads[parents[number]] += heads[number]
+    marked = [number for number, name in enumerate(elements) if name in _ARTICLE]
+    marked = [number for number in marked if not boxes[number]] or marked
+    longest = max((sizes[number] for number in marked), default=0)
+    wraps = [False] * len(elements)
+    for number in marked:
+        wraps[number] = 2 * sizes[number] >= longest
+    for number in range(len(elements) - 1, 0, -1):
+        if not marked and (elements[number] == "form" or elements[number] not in _ASIDE):
+            wraps[number] = 2 * sizes[number] > sizes[0] and heads[number] == heads[0]
+        elif wraps[number]:
+            wraps[parents[number]] = True
+    aside = [False]
+    for number in range(1, len(elements)):
+        box = boxes[number] and not wraps[number] and elements[number] != "html"
+        aside.append(elements[number] != "body" and (box or aside[parents[number]]))
+    return aside
 
 
 def learn(pages: list[str]) -> dict[tuple[bool, str], float]:
@@ -89,7 +128,7 @@ def _weight(weights: dict[tuple[bool, str], float], word: bool, context: str, as
 
 def main_text(html: str, weights: dict[tuple[bool, str], float]) -> str:
     """Text of the stretch with the highest score: blocks in page order, one per line."""
-    found = list(pieces(html))
+    found = pieces(html)
     best = total = 0.0
     begin = first = last = 0
     for place, (text, context, _, aside) in enumerate(found):

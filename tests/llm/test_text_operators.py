@@ -217,6 +217,15 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert extraction.main_text("just words", {}) == "just words"
 
 
+def test_main_text_survives_wrappers_named_after_boxes():
+    page = "<html><head><title>T</title>{0}<nav>Home News</nav>{2}<h1>Title</h1><p>First part of it.<p>Second part of it.{3}<div class=related>{4}More</div>{1}"
+    weights = extraction.learn([page.format("<body>", "", "<article>", "</article>", "") for _ in range(20)])
+    for before, after in [("<body class='has-sidebar'>", ""), ("</head><body class=no-sidebar>", ""), ("</head><body><form id=f>", "</form>"),
+                          ("</head><body><div class='page with-nav'>", "</div>"), ("</head><body><div id=share-page><form>", "</form></div>")]:
+        for mark, end, teaser in [("<article>", "</article>", "<article>Other</article>"), ("<main class=with-nav>", "</main>", ""), ("<div>", "</div>", ""), ("<header><h1>Site</h1></header><div class='has-sidebar'>", "</div>", "")]:
+            assert extraction.main_text(page.format(before, after, mark, end, teaser), weights) == "Title\nFirst part of it.\nSecond part of it."
+
+
 def test_prefix_hashes_compare_spans_and_texts(spark, docs):
     one, two = fingerprints.Prefixes("xxabcdefgh"), fingerprints.Prefixes("abcdeZ")
     assert one.spans(2, 7) == two.spans(0, 5) and one.common_extension(2, two, 0) == 5
