@@ -2,7 +2,8 @@
 
 A page is a sequence of words and tags. Words score for and tags against, by weights
 learned from pages that mark their article; one pass finds the contiguous stretch
-with the highest total, and its text is the article.
+with the highest total, and its text is the article. Boxes that the text leaves out
+score nothing where they may interrupt an article.
 """
 
 from __future__ import annotations
@@ -29,18 +30,29 @@ _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img in
 _VOID = frozenset("area base col embed hr img input link meta source track wbr br".split())
 #: What is never part of an article, by element and by the words of its class, id or role; "has-sidebar" names no sidebar.
 _ASIDE = frozenset("nav footer header aside form button select head menu dialog".split())
-_ASIDE_CLASS = re.compile(r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-])(?:ads?|advert\w*|banner|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|promo|related|share|sidebar|social|subscribe)(?:$|[\s_-])", re.IGNORECASE)
+_ASIDE_CLASS = re.compile(r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-])(ads?|advert\w*|banner|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|promo|related|share|sidebar|social|subscribe)(?:$|[\s_-])", re.IGNORECASE)
+#: How the names begin of those that frame a page; the others are boxes that may interrupt an article.
+_FRAMES = ("nav", "menu", "head", "foot")
+BOX, FRAME = 1, 2
 _ARTICLE = frozenset({"article", "main"})
+#: What a weight is for: a word or a tag, where it stands, and its context.
+Key = tuple[bool, str, str]
 
-#: One piece of a page: the text before a tag or None for the tag, its context, whether it lies in a marked article and beside it.
-Piece = tuple[str | None, str, bool, bool]
+#: One piece of a page: the text before a tag or None for the tag, its context, whether it lies in a marked article, and 0, BOX or FRAME.
+Piece = tuple[str | None, str, bool, int]
+
+
+def _kind(name: str, names: str) -> int:
+    found = _ASIDE_CLASS.search(names)
+    word = name if name in _ASIDE else found[1].lower() if found else ""
+    return (FRAME if word.startswith(_FRAMES) else BOX) if word else 0
 
 
 def pieces(html: str) -> list[Piece]:
     """Text and tags in page order, each with the innermost block element around it."""
     found: list[tuple[str | None, str, bool, int]] = []
     open_elements = [("", "", False, 0)]
-    elements, parents, boxes, sizes = [""], [0], [False], [0]
+    elements, parents, boxes, sizes = [""], [0], [0], [0]
     at = 0
     for match in _TOKEN.finditer(html):
         _, context, article, number = open_elements[-1]
@@ -67,7 +79,7 @@ def pieces(html: str) -> list[Piece]:
             open_elements.append((name, f"{name}.{names}" if names else name, article or name in _ARTICLE, len(elements)))
             elements.append(name)
             parents.append(number)
-            boxes.append(name in _ASIDE or bool(_ASIDE_CLASS.search(names)))
+            boxes.append(_kind(name, names))
             sizes.append(0)
         found.append((None, name, *open_elements[-1][2:]))
     if at < len(html):
@@ -77,8 +89,8 @@ def pieces(html: str) -> list[Piece]:
     return [(text, context, article, aside[number]) for text, context, article, number in found]
 
 
-def _set_aside(elements: list[str], parents: list[int], boxes: list[bool], sizes: list[int]) -> list[bool]:
-    """Whether each element lies in a box beside the article; what wraps the article is no box, whatever its name.
+def _set_aside(elements: list[str], parents: list[int], boxes: list[int], sizes: list[int]) -> list[int]:
+    """Whether each element lies in a box or frame beside the article; what wraps the article is no box, whatever its name.
 
     The article is any marked one with over half the text of the longest. Without a
     mark, a form or class with over half of the page's text and all its top headings
@@ -99,41 +111,53 @@ def _set_aside(elements: list[str], parents: list[int], boxes: list[bool], sizes
             wraps[number] = 2 * sizes[number] > sizes[0] and heads[number] == heads[0]
         elif wraps[number]:
             wraps[parents[number]] = True
-    aside = [False]
+    aside = [0]
     for number in range(1, len(elements)):
-        box = boxes[number] and not wraps[number] and elements[number] != "html"
-        aside.append(elements[number] != "body" and (box or aside[parents[number]]))
+        own = 0 if wraps[number] or elements[number] == "html" else boxes[number]
+        aside.append(0 if elements[number] == "body" else max(own, aside[parents[number]]))
     return aside
 
 
-def learn(pages: list[str]) -> dict[tuple[bool, str], float]:
-    """Weights of words by context and of tags by name: log odds of lying in the marked article."""
+def _keys(word: bool, place: str, context: str) -> tuple[Key, Key, Key]:
+    return (word, place, context), (word, place, context.partition(".")[0]), (word, place, "")
+
+
+def learn(pages: list[str]) -> dict[Key, float]:
+    """Weights of words by context and of tags by name: log odds of lying in the marked article.
+
+    They are learned apart for boxes, for all else, and for what stands in a marked
+    article, so that a list there is not taken for a menu.
+    """
     inside, outside = Counter(), Counter()
     for html in pages:
         for text, context, article, aside in pieces(html):
             count = 1 if text is None else len(text.split())
-            side = inside if article and not aside else outside
-            for key in {context, context.partition(".")[0], ""}:
-                side[text is not None, key] += count
+            if not count or article and aside:
+                continue
+            for place in ("aside",) if aside else ("text", "article") if article else ("text",):
+                for key in set(_keys(text is not None, place, context)):
+                    (inside if article else outside)[key] += count
     odds = {key: log((inside[key] + 0.5) / (outside[key] + 0.5)) for key in inside.keys() | outside.keys()}
     return {key: value if key[0] else min(value, 0) - 0.5 for key, value in odds.items()}
 
 
-def _weight(weights: dict[tuple[bool, str], float], word: bool, context: str, aside: bool) -> float:
-    for key in (context, context.partition(".")[0], ""):
-        if (word, key) in weights and not (word and aside and weights[word, key] > 0):
-            return weights[word, key]
+def _weight(weights: dict[Key, float], word: bool, context: str, article: bool, aside: int) -> float:
+    if aside == BOX or article and aside:
+        return 0.0
+    for key in _keys(word, "aside" if aside else "article" if article else "text", context):
+        if key in weights:
+            return weights[key]
     return (-1.0 if aside else 1.0) if word else -0.5
 
 
-def main_text(html: str, weights: dict[tuple[bool, str], float]) -> str:
+def main_text(html: str, weights: dict[Key, float]) -> str:
     """Text of the stretch with the highest score: blocks in page order, one per line."""
     found = pieces(html)
     best = total = 0.0
     begin = first = last = 0
-    for place, (text, context, _, aside) in enumerate(found):
+    for place, (text, context, article, aside) in enumerate(found):
         count = 1 if text is None else len(text.split())
-        total += count * _weight(weights, text is not None, context, aside)
+        total += count * _weight(weights, text is not None, context, article, aside)
         if total <= 0:
             total, begin = 0.0, place + 1
         elif total > best:

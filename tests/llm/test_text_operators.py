@@ -226,6 +226,17 @@ def test_main_text_survives_wrappers_named_after_boxes():
             assert extraction.main_text(page.format(before, after, mark, end, teaser), weights) == "Title\nFirst part of it.\nSecond part of it."
 
 
+def test_main_text_goes_on_after_boxes_and_into_lists():
+    frame = "<html><body><nav><ul>" + "<li><a href=x>Home</a></li>" * 30 + "</ul></nav>{}<footer>&copy; us</footer>"
+    weights = extraction.learn([frame.format(f"<article><h1>{prose(4)}</h1><p>{prose(60)}</p></article>") for _ in range(20)])
+    box = f"<div class=newsletter><p>{prose(200)}</p><ul><li>{prose(3)}</li></ul></div><form><div>{prose(50)}</div></form>"
+    for mark in ("article", "main", "div"):
+        short_end = f"<{mark}><h1>Title</h1><p>{BASE}</p>{box}<p>The end.</p><ul><li>One</li><li>Two</li></ul></{mark}>"
+        assert extraction.main_text(frame.format(short_end), weights) == f"Title\n{BASE}\nThe end.\nOne\nTwo"
+        short_lead = f"<{mark}><h1>Title</h1><p>Lead.</p>{box}<p>{BASE}</p></{mark}>"
+        assert extraction.main_text(frame.format(short_lead), weights) == f"Title\nLead.\n{BASE}"
+
+
 def test_prefix_hashes_compare_spans_and_texts(spark, docs):
     one, two = fingerprints.Prefixes("xxabcdefgh"), fingerprints.Prefixes("abcdeZ")
     assert one.spans(2, 7) == two.spans(0, 5) and one.common_extension(2, two, 0) == 5
