@@ -25,10 +25,16 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    classes, _ = ngram_join.overlap_classes(spark, docs)
-    copies = written(spark, classes.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class of near copies: that with the smallest id, or of equal ids the first by a hash of the text.
+
+    Null ids come last. A number written with every row tells rows apart, so repeated
+    or null ids neither save a copy nor drop another text.
+    """
+    rows = written(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_id"), "_row")
+    classes, _ = ngram_join.overlap_classes(spark, rows.select(name.alias("doc_id"), "text"))
+    copies = written(spark, classes.where("doc_id._row <> component_id._row").select("doc_id._row"), "near-copies")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from adpulse.llm import decontaminate, extraction, fingerprints, language, ngram_join, packing, quality, secret_scan, shards, warc
 from adpulse.llm.arrays import slices
 from adpulse.llm.tokens import Encoder
@@ -196,6 +197,14 @@ def test_quality_model_learns_an_interaction():
         assert np.isfinite(quality.measure(data, offsets)).all()
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    other, last = prose(80), prose(90)
+    rows = [(5, BASE), (5, BASE), (5, BASE + " tail"), (None, BASE), (7, BASE), (7, last), (None, other), (None, other), (5, prose(70))]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    assert len(kept) == 4 and {(7, last), (None, other), rows[-1]} < {tuple(row) for row in kept}
+    assert sum(row.doc_id == 5 and row.text.startswith(BASE) for row in kept) == 1
+
+
 def test_archives_come_back_with_quoted_records(spark, workdir):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     big = "x" * 900 + inner * 3 + "é" * 400
