@@ -20,8 +20,15 @@ def _by_text(docs: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and those without a letter."""
-    return language.identify(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    """Drop documents whose language cannot be told: null texts and those without a letter.
+
+    Which language the network predicts does not affect what is kept. Without labelled
+    texts there is no network, and the same documents are dropped.
+    """
+    model = language.fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adpulse.llm import decontaminate, extraction, fingerprints, language, ngram_join, packing, quality, secret_scan, shards, warc
@@ -197,6 +198,12 @@ def test_quality_model_learns_an_interaction():
         assert np.isfinite(quality.measure(data, offsets)).all()
 
 
+def test_unlabelled_documents_keep_all_lettered_texts(spark, docs):
+    want = {number for number, text in enumerate(TEXTS) if any(map(str.isalpha, text or ""))}
+    for rows in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        assert {row.doc_id for row in corpus_pipeline.keep_languages(spark, rows, "").collect()} == want
+
+
 def test_one_near_copy_stays_whatever_the_ids(spark):
     other, last = prose(80), prose(90)
     rows = [(5, BASE), (5, BASE), (5, BASE + " tail"), (None, BASE), (7, BASE), (7, last), (None, other), (None, other), (5, prose(70))]
