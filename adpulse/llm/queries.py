@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontaminate, extraction, fingerprints, language, ngram_join, packing, quality, secret_scan, shards, warc
+from adpulse.llm import decontaminate, extraction, fingerprints, language, minhash, ngram_join, packing, quality, secret_scan, shards, warc
 from adpulse.llm.components import written
 from adpulse.session import scratch_path
 
@@ -53,6 +53,12 @@ def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
     return classes.select("doc_id", "n_shingles", "component_id")
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share four fifths of their word pairs, and which document of each to keep."""
+    classes = minhash.near_copy_classes(spark, table(spark, folder, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts of the known forms, a digest of their places, and all spans."""
     found = secret_scan.secret_spans(spark, table(spark, folder, "documents"))
