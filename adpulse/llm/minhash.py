@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.arrays import hashed, lowered, mixed, runs, slices, words
+from adpulse.llm.arrays import hashed, lowered, mixed, runs, slices, spread, words
 from adpulse.llm.components import components, written
 
 SHINGLE_WORDS = 2
@@ -37,9 +37,14 @@ TILE_SETS = 2048
 #: Parts into which members of a set are dealt when they look up its class.
 SPREAD = 8
 
+_EMPTY = np.uint32(0xFFFFFFFF)
 _WORD_BYTES = np.ones(256, bool)
 _WORD_BYTES[[32, *range(9, 14)]] = False
-_FACTORS = np.random.default_rng(13).integers(0, 1 << 32, (2, HASHES), np.uint32) | np.uint32(1)
+#: Rounds in which every shingle is thrown into one of the signature's places, before places still empty are filled one by one.
+ROUNDS = 24
+#: Sets that meet in one cell to be compared in full, at most about twice as many.
+CELL_SETS = 512
+_FACTORS = np.random.default_rng(13).integers(0, 1 << 63, ROUNDS + HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def word_pairs(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -57,13 +62,35 @@ def set_name(values: np.ndarray) -> int:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """The smallest value of every hash function over each set, none of them empty."""
-    values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    bounds = np.cumsum([0, *map(len, sets[:-1])])
-    out = np.empty((len(sets), HASHES), np.uint32)
-    for number, (factor, shift) in enumerate(_FACTORS.T):
-        out[:, number] = np.minimum.reduceat(values * factor + shift, bounds)
-    return out
+    """Smallest hashes of each set, none of them empty; two sets agree in a place with the probability of their similarity.
+
+    In every round each shingle falls into one place, which keeps the smallest of the
+    first round that reaches it. Few rounds fill a long text's places; where one stays
+    empty, the smallest of all shingles under a hash of its own is taken.
+    """
+    values, sizes = np.concatenate(sets), np.array([len(x) for x in sets])
+    owner, out = np.repeat(np.arange(len(sets)), sizes), np.full(len(sets) * HASHES, _EMPTY)
+    for factor in _FACTORS[:ROUNDS]:
+        thrown = values * factor
+        place = owner * HASHES + (((thrown >> np.uint64(32)) * np.uint64(HASHES)) >> np.uint64(32)).astype(np.int64)
+        free = out[place] == _EMPTY
+        round_least = np.full(len(out), _EMPTY)
+        np.minimum.at(round_least, place[free], (thrown[free] ^ (thrown[free] >> np.uint64(29))).astype(np.uint32))
+        out = np.minimum(out, round_least)
+        open_sets = (out.reshape(-1, HASHES) == _EMPTY).any(axis=1)
+        if not open_sets.any():
+            break
+        keep = open_sets[owner]
+        values, owner = values[keep], owner[keep]
+    left = np.flatnonzero(out == _EMPTY)
+    starts = np.cumsum(sizes) - sizes
+    flat = np.concatenate(sets)
+    for some in np.array_split(left, len(left) // (1 << 14) + 1):
+        if len(some):
+            count = sizes[some // HASHES]
+            own = flat[spread(starts[some // HASHES], count)] * np.repeat(_FACTORS[ROUNDS + some % HASHES], count)
+            out[some] = np.minimum.reduceat((own >> np.uint64(32)).astype(np.uint32), np.cumsum(count) - count)
+    return out.reshape(-1, HASHES)
 
 
 def band_keys(marks: np.ndarray) -> np.ndarray:
@@ -184,15 +211,35 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _intersect(percent: int):
-    """Decide pairs on their full sets."""
+    """Decide pairs on their full sets; rows come sorted by cell, in each the sets before the pairs."""
+    def linked(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+        sizes = np.array([len(x) for x in others])
+        found = np.concatenate(others)
+        hit = one[np.minimum(np.searchsorted(one, found), len(one) - 1)] == found
+        both = np.add.reduceat(hit.astype(np.int64), np.cumsum(sizes) - sizes)
+        return 100 * both >= percent * (len(one) + sizes - both)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, sets = None, {}
         for batch in batches:
-            keep = []
-            for one, two in zip(batch.column("one"), batch.column("two")):
-                one, two = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, two))
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * both >= percent * (len(one) + len(two) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            partners: dict[tuple, list] = {}
+            keep = np.zeros(batch.num_rows, bool)
+
+            def decide() -> None:
+                for node, rows in partners.items():
+                    keep[[row for row, _ in rows]] = linked(sets[node], [sets[other] for _, other in rows])
+                partners.clear()
+
+            for row, (at, a, b, shingles) in enumerate(zip(*(batch.column(name) for name in ("cell", "a", "b", "shingles")))):
+                if at.as_py() != cell:
+                    decide()
+                    cell, sets = at.as_py(), {}
+                if shingles.is_valid:
+                    sets[a.as_py()] = np.frombuffer(shingles.as_buffer(), np.uint64)
+                else:
+                    partners.setdefault(a.as_py(), []).append((row, b.as_py()))
+            decide()
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
     return run
 
 
@@ -207,8 +254,13 @@ def _confirmed(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: Dat
     # A repeated id can bring the text of another set along.
     full = full.join(wanted.withColumnRenamed("set_id", "found_id"), ["node", "found_id"], "left_semi").dropDuplicates(["node"])
     full = written(spark, full.select("node", "shingles"), "full-sets")
-    both = pairs.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a").join(full.select(F.col("node").alias("b"), F.col("shingles").alias("two")), "b")
-    return written(spark, both.select("a", "b", "one", "two").mapInArrow(_intersect(percent), f"a {id_type}, b {id_type}"), "confirmed-links")
+    # Pairs are dealt to the cells of a grid, so that each cell needs a set once, however many pairs hold it.
+    width = F.lit(wanted.count() // CELL_SETS + 1)
+    met = pairs.withColumn("cell", F.xxhash64(F.pmod(F.xxhash64("a"), width), F.pmod(F.xxhash64("b"), width)))
+    guests = met.select("cell", F.col("a").alias("node")).union(met.select("cell", "b")).distinct().join(full, "node")
+    rows = guests.select("cell", F.col("node").alias("a"), F.lit(None).cast(id_type).alias("b"), "shingles").union(met.select("cell", "a", "b", F.lit(None).cast("binary")))
+    rows = rows.repartition("cell").sortWithinPartitions("cell", F.col("shingles").isNull())
+    return written(spark, rows.mapInArrow(_intersect(percent), f"a {id_type}, b {id_type}"), "confirmed-links")
 
 
 def _open_pairs(buckets: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, least: dict[int, int], closest: int | None) -> DataFrame:
