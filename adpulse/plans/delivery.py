@@ -542,16 +542,20 @@ def run_ad_diagnostics_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def latency_ms() -> Column:
+    """How long a load took; only a whole JSON number counts."""
+    found = F.try_variant_get(F.try_parse_json("payload_text"), "$.latency_ms", "variant")
+    return F.when(F.schema_of_variant(found) == "BIGINT", F.try_variant_get(found, "$", "bigint"))
+
+
 def placement_latency(events: DataFrame, start=None, end=None) -> DataFrame:
     """Exact load latency percentiles per placement and SDK version, both as written.
 
-    Only a whole JSON number counts as a latency; loads without one still count as loads.
+    Loads without a latency still count as loads.
     """
     loads = in_period(events, "event_time", start, end).where(F.col("event_name") == "ad_load")
-    found = F.try_variant_get(F.try_parse_json("payload_text"), "$.latency_ms", "variant")
-    whole = F.when(F.schema_of_variant(found) == "BIGINT", F.try_variant_get(found, "$", "bigint"))
     keys = ["placement", "sdk_version"]
-    counts = loads.select(*keys, whole.alias("_ms")).groupBy(*keys, "_ms").agg(F.count(F.lit(1)).alias("loads"))
+    counts = loads.select(*keys, latency_ms().alias("_ms")).groupBy(*keys, "_ms").agg(F.count(F.lit(1)).alias("loads"))
     return with_running_count(counts, keys, "_ms", "loads").groupBy(*keys).agg(
         F.sum("loads").alias("loads"), F.max("total").alias("measured"),
         *[quantile("_ms", percent).alias(f"p{percent}_ms") for percent in (50, 90, 99)], F.max("_ms").alias("max_ms")) \

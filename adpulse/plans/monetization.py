@@ -26,6 +26,10 @@ from adpulse.operators.state import period_change
 from adpulse.plans.common import ad_events, app_events
 
 IMPRESSION = "ad_view"
+#: When the onboarding guide was launched; earlier configurations do not put a device into its cohort.
+GUIDE_LAUNCH = "2026-07-25 00:00:00"
+
+
 def _zero():
     return F.lit(0).cast("decimal(20,10)")
 
@@ -109,11 +113,11 @@ def _cohort(df: DataFrame, app: DataFrame, cohort_start, end) -> DataFrame:
 FREQUENCY_BUCKETS = [("0", 0, 0), ("1-3", 1, 3), ("4-6", 4, 6), ("7-10", 7, 10), ("11+", 11, None)]
 
 
-def interstitial_frequency(app: DataFrame, start, end, cohort_start, country=None,
+def interstitial_frequency(app: DataFrame, start=None, end=None, cohort_start=GUIDE_LAUNCH, country=None,
                            media_source=None) -> DataFrame:
     """Devices by number of in-play interstitials, per onboarding cohort.
 
-    ``cohort_start`` is required; None means from the start of the log.
+    A ``cohort_start`` of None counts guides from the start of the log.
     """
     rows = impressions(app, start, end, country=country, media_source=media_source)
     per = rows.groupBy("device_id").agg(F.count_if(F.col("ad_placement") == "play_interstitial").alias("n"))
@@ -126,7 +130,7 @@ def interstitial_frequency(app: DataFrame, start, end, cohort_start, country=Non
         .orderBy("cohort", "bucket_order")
 
 
-def cohort_revenue(app: DataFrame, start, end, cohort_start, country=None, media_source=None) -> DataFrame:
+def cohort_revenue(app: DataFrame, start=None, end=None, cohort_start=GUIDE_LAUNCH, country=None, media_source=None) -> DataFrame:
     """Revenue per device for guide against no-guide devices, in total and per placement."""
     rows = impressions(app, start, end, country=country, media_source=media_source)
     per = rows.groupBy("device_id").agg(
@@ -151,7 +155,7 @@ def impressions_per_user(app: DataFrame, start=None, end=None, country=None, med
                     *[rounded_ratio(F.col(f"_n_{p}"), F.col("users"), 2).alias(f"per_{p}") for p in PLACEMENTS])
 
 
-def cohort_impressions_per_user(app: DataFrame, start, end, cohort_start, country=None,
+def cohort_impressions_per_user(app: DataFrame, start=None, end=None, cohort_start=GUIDE_LAUNCH, country=None,
                                 media_source=None) -> DataFrame:
     """Impressions per device for the guide and no-guide cohorts."""
     rows = impressions(app, start, end, country=country, media_source=media_source)
@@ -235,12 +239,11 @@ def run_placement_performance_long(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_interstitial_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Over the whole log, with guide membership from the start of the log."""
-    return interstitial_frequency(app_events(spark, tables_dir), None, None, None)
+    return interstitial_frequency(app_events(spark, tables_dir))
 
 
 def run_cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohort_revenue(app_events(spark, tables_dir), None, None, None)
+    return cohort_revenue(app_events(spark, tables_dir))
 
 
 def run_impressions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,7 +251,7 @@ def run_impressions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_cohort_impressions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohort_impressions_per_user(app_events(spark, tables_dir), None, None, None)
+    return cohort_impressions_per_user(app_events(spark, tables_dir))
 
 
 def run_placement_health(spark: SparkSession, tables_dir: str) -> DataFrame:

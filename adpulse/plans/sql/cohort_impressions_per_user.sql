@@ -1,6 +1,6 @@
 WITH i AS (SELECT * FROM app_decoded WHERE event_name = 'ad_view'),
 m AS (SELECT DISTINCT device_id FROM app_decoded
-      WHERE event_name = 'o_config' AND guide_screen_1 = 'true' AND device_id IS NOT NULL),
+      WHERE event_name = 'o_config' AND guide_screen_1 = 'true' AND event_time >= TIMESTAMP '2026-07-25' AND device_id IS NOT NULL),
 per AS (SELECT device_id, count(*) AS n FROM i GROUP BY device_id),
 c AS (
   SELECT CASE WHEN m.device_id IS NOT NULL THEN 'guide' ELSE 'no_guide' END AS cohort, per.device_id, n

@@ -1,7 +1,7 @@
 WITH i AS (
   SELECT *, coalesce(revenue_usd, 0) AS revenue FROM app_decoded WHERE event_name = 'ad_view'),
 m AS (SELECT DISTINCT device_id FROM app_decoded
-      WHERE event_name = 'o_config' AND guide_screen_1 = 'true' AND device_id IS NOT NULL),
+      WHERE event_name = 'o_config' AND guide_screen_1 = 'true' AND event_time >= TIMESTAMP '2026-07-25' AND device_id IS NOT NULL),
 per AS (
   SELECT device_id, sum(revenue) AS revenue,
          coalesce(sum(revenue) FILTER (WHERE ad_placement = 'cold_start_app_open'), 0) AS rev_cold_start_app_open,
