@@ -166,14 +166,9 @@ def delivery_trend_rates(g: DataFrame) -> DataFrame:
 DIMENSION_MIN_LOADS = {"device_model": 50, "carrier": 50}
 
 
-def failure_rate_by_dimension(events: DataFrame, start=None, end=None, country=None,
-                              min_loads: dict[str, int] | None = None) -> DataFrame:
-    """Load failure rate by model, OS, network, carrier, app and SDK version, stacked.
-
-    Only device models and carriers must reach a minimum number of loads.
-    """
-    loads = delivery_base(events, start, end, country).where(_is(LOAD))
-    dims = {
+def failure_dimensions() -> dict[str, Column]:
+    """The device context that failure rates are broken down by, in report order."""
+    return {
         "device_model": F.col("device_model"),
         "os_version": F.col("os_version"),
         "network": network_type("wifi"),
@@ -181,8 +176,17 @@ def failure_rate_by_dimension(events: DataFrame, start=None, end=None, country=N
         "app_version": F.col("app_version"),
         "sdk_version": F.col("sdk_version"),
     }
+
+
+def failure_rate_by_dimension(events: DataFrame, start=None, end=None, country=None,
+                              min_loads: dict[str, int] | None = None) -> DataFrame:
+    """Load failure rate by model, OS, network, carrier, app and SDK version, stacked.
+
+    Only device models and carriers must reach a minimum number of loads.
+    """
+    loads = delivery_base(events, start, end, country).where(_is(LOAD))
     mins = DIMENSION_MIN_LOADS if min_loads is None else min_loads
-    out = breakdown(loads, dims, {
+    out = breakdown(loads, failure_dimensions(), {
         "loads": F.count(F.lit(1)),
         "load_success": F.count_if(_success()),
         "load_failed": F.count_if(_failed()),
