@@ -15,6 +15,7 @@ from adpulse.functions.predicates import in_period
 from adpulse.operators.sketches import distinct_estimate, heavy_hitters
 from adpulse.plans.common import ad_events, app_events
 from adpulse.plans.delivery import envelope_reason, failed_loads, placement_label
+from adpulse.session import scratch_path
 
 
 def approx_daily_active_users(app: DataFrame, start=None, end=None) -> DataFrame:
@@ -44,6 +45,40 @@ def approx_top_failing_models(events: DataFrame, start=None, end=None, country=N
         .orderBy(F.col("failures").desc(), F.col("device_model").asc_nulls_first())
 
 
+def add_daily_users(app: DataFrame, store: str) -> None:
+    """Add the users of ``app``, a log or just its late rows, to the stored daily summaries.
+
+    Each day gets a further sketch; nothing stored is read or changed. Sketches of one day
+    are united when they are read, so a user or a whole batch that comes twice counts once.
+    """
+    days = app.where(F.col("create_time").isNotNull()).groupBy(F.to_date("create_time").alias("day"))
+    days.agg(F.hll_sketch_agg("user_id", 12).alias("users")).write.mode("append").partitionBy("day").parquet(store)
+
+
+def active_users_between(spark: SparkSession, store: str, periods: DataFrame) -> DataFrame:
+    """Estimated users active in each of ``periods`` (first_day, last_day), from the stored summaries alone."""
+    stored = spark.read.schema("users binary, day date").parquet(store)
+    # Every day of a period is looked up by itself, so only the days asked for are read and joined by equality.
+    wanted = periods.select("first_day", "last_day").distinct().withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    found = wanted.join(stored, "day", "left").groupBy("first_day", "last_day")
+    return found.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("users")), F.lit(0)).alias("active_users"))
+
+
+def period_active_users(app: DataFrame, store: str, lengths: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Store the log's daily summaries, and answer for every day the periods of some lengths that end with it."""
+    spark = app.sparkSession
+    add_daily_users(app, store)
+    days = spark.read.schema("day date").parquet(store).distinct()
+    days = days.withColumn("days", F.explode(F.array(*map(F.lit, lengths)))).withColumn("first_day", F.date_sub("day", F.col("days") - 1))
+    periods = days.select("first_day", F.col("day").alias("last_day"), "days")
+    found = active_users_between(spark, store, periods).join(periods, ["first_day", "last_day"])
+    return found.select(F.col("last_day").alias("day"), "days", "active_users").orderBy("day", "days")
+
+
+def run_period_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return period_active_users(app_events(spark, tables_dir, payload=False), scratch_path(spark, "daily-users"))
+
+
 def run_approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_daily_active_users(app_events(spark, tables_dir, payload=False))
 

@@ -21,15 +21,17 @@ JOURNEY_COLUMNS = ["request_id", "user_id", "placement", "requested_at", "loaded
                    "rewarded_at", "closed_at", "outcome"]
 
 
-def _linkable() -> Column:
+def linkable() -> Column:
+    """Whether a row is an event of a known kind that names its request."""
     return F.coalesce(F.col("event_name").isin(*EVENT_KINDS) & F.col("request_id").isNotNull(), F.lit(False))
 
 
 def link_requests(events: DataFrame) -> DataFrame:
     """One row per request id, with the time of each step.
 
-    Besides the columns of a journey it has the number of linked ``events`` and the
-    last reward and close, which tell whether one of them followed the show.
+    Besides the columns of a journey it has the number of linked ``events``, the last
+    reward and close, which tell whether one of them followed the show, the first and last
+    event (``began_at``, ``last_at``), and when a close or failed load first ended it (``ended_at``).
     """
     def when(kind: str, succeeded: bool = False) -> Column:
         hit = F.col("event_name") == kind
@@ -38,7 +40,7 @@ def link_requests(events: DataFrame) -> DataFrame:
     def earliest(name: str) -> Column:
         return F.min(F.when(F.col(name).isNotNull(), F.struct("event_time", name))).getField(name).alias(name)
 
-    linked = events.where(_linkable()).groupBy("request_id").agg(
+    linked = events.where(linkable()).groupBy("request_id").agg(
         earliest("user_id"), earliest("placement"),
         F.min(when("ad_request")).alias("requested_at"),
         F.min(when("ad_load", succeeded=True)).alias("loaded_at"),
@@ -48,6 +50,8 @@ def link_requests(events: DataFrame) -> DataFrame:
         F.min(when("ad_close")).alias("closed_at"),
         F.max(when("ad_reward")).alias("last_reward_at"),
         F.max(when("ad_close")).alias("last_close_at"),
+        F.min("event_time").alias("began_at"), F.max("event_time").alias("last_at"),
+        F.min(F.when((F.col("event_name") == "ad_close") | (F.col("event_name") == "ad_load") & (F.col("result") == "failed"), F.col("event_time"))).alias("ended_at"),
         F.count(F.lit(1)).alias("events"))
     outcome = F.when(F.col("shown_at").isNotNull(), "shown").when(F.col("loaded_at").isNotNull(), "loaded")
     return linked.withColumn("outcome", outcome.otherwise("not_loaded"))
@@ -62,7 +66,7 @@ def ad_request_journeys(events: DataFrame, out_dir: str) -> DataFrame:
     seen = Observation("ad_requests")
     linked = link_requests(events.observe(seen, F.count(F.lit(1)).alias("rows")))
     linked.write.mode("overwrite").parquet(f"{out_dir}/journeys")
-    events.where(~_linkable()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    events.where(~linkable()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     journeys = spark.read.schema(linked.schema).parquet(f"{out_dir}/journeys")
     kept = journeys.agg(F.coalesce(F.sum("events"), F.lit(0))).first()[0]
     apart = spark.read.schema(events.schema).parquet(f"{out_dir}/quarantine").count()

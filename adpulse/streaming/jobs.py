@@ -7,6 +7,8 @@ files present now and stops, the way a scheduled incremental run works.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,8 @@ from adpulse.functions.numeric import pct, rounded_ratio, unscaled
 from adpulse.functions.text import blank_to
 from adpulse.operators.state import latest_struct
 from adpulse.sources.decode import AD_COLUMNS, decode_ad_events, decode_app_events
-from adpulse.sources.tables import AD_EVENTS, APP_EVENTS
+from adpulse.plans.requests import JOURNEY_COLUMNS, link_requests, linkable
+from adpulse.sources.tables import AD_EVENTS, AD_REQUESTS, APP_EVENTS
 from adpulse.streaming.sinks import batch_log_writer, read_latest, read_log, write_batch, BATCH
 
 
@@ -235,6 +238,56 @@ def daily_active_users_table(spark: SparkSession, out_dir: str) -> DataFrame:
         .orderBy("day")
 
 
+# --- ad request journeys ------------------------------------------------------------------
+
+CLOCK = T.StructType([T.StructField("now", T.TimestampNTZType())])
+
+
+def _journey_schema(spark: SparkSession) -> T.StructType:
+    return link_requests(spark.createDataFrame([], AD_REQUESTS)).schema
+
+
+def start_ad_request_journeys(spark: SparkSession, source: str, out_dir: str, timeout: dt.timedelta = dt.timedelta(minutes=10),
+                              trigger: dict | None = None, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Follow ad requests as their events arrive, and set all other rows apart in ``out_dir/quarantine``.
+
+    A journey is stored in the batch in which it ends, or in which the log's clock, its
+    newest event time, passes ``timeout`` after the first event. Until then it waits in a table of open
+    journeys, which each batch takes over from the one before. Late events store a journey anew.
+    """
+    def events() -> DataFrame:
+        return read_stream(spark, source, AD_REQUESTS, max_files_per_trigger)
+
+    schema = _journey_schema(spark)
+
+    def settle(changed: DataFrame, batch_id: int) -> None:
+        session = changed.sparkSession
+        write_batch(changed, batch_id, f"{out_dir}/changes")  # read several times below
+        changed = read_log(session, f"{out_dir}/changes", schema).where(F.col(BATCH) == batch_id).drop(BATCH)
+        told = read_log(session, f"{out_dir}/clock", CLOCK).where(F.col(BATCH) < batch_id).agg(F.max("now")).first()[0]
+        now = max((x for x in (told, changed.agg(F.max("last_at")).first()[0]) if x is not None), default=None)
+        write_batch(session.createDataFrame([(now,)], CLOCK), batch_id, f"{out_dir}/clock")
+        waiting = read_log(session, f"{out_dir}/open", schema).where(F.col(BATCH) == batch_id - 1).drop(BATCH)
+        known = changed.select(schema.names).unionByName(waiting.join(changed.select("request_id"), "request_id", "left_anti"))
+        over = F.col("ended_at").isNotNull() | F.coalesce(F.col("began_at") + F.lit(timeout) < F.lit(now and str(now)).cast("timestamp_ntz"), F.lit(False))
+        write_batch(known.where(over), batch_id, f"{out_dir}/journeys")
+        write_batch(known.where(~over), batch_id, f"{out_dir}/open")
+
+    apart = events().where(~linkable()).writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{out_dir}/_checkpoint_quarantine")
+    return [_start(link_requests(events()), out_dir, settle, trigger=trigger), apart.trigger(**(trigger or {"availableNow": True})).start(f"{out_dir}/quarantine")]
+
+
+def ad_request_journeys_table(spark: SparkSession, out_dir: str, timeout: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Every journey as known now; ``timed_out`` tells whether it took longer than ``timeout`` or has not ended."""
+    schema = _journey_schema(spark)
+    stored = read_latest(spark, f"{out_dir}/journeys", ["request_id"], schema)
+    waiting = read_log(spark, f"{out_dir}/open", schema)
+    last = read_log(spark, f"{out_dir}/clock", CLOCK).agg(F.max(BATCH)).first()[0]
+    rows = stored.select(schema.names).unionByName(waiting.where(F.col(BATCH) == F.lit(last)).select(schema.names))
+    in_time = F.coalesce(F.col("ended_at") <= F.col("began_at") + F.lit(timeout), F.lit(False))
+    return rows.select(*JOURNEY_COLUMNS, (~in_time).alias("timed_out")).orderBy("request_id")
+
+
 # --- user language state ------------------------------------------------------------------
 
 LANG_STATE = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("language", T.StringType()),

@@ -50,3 +50,10 @@ def run_stream_user_language_state(spark: SparkSession, tables_dir: str) -> Data
     out = scratch_path(spark, "stream_language_state")
     jobs.run_stream(jobs.start_user_language_state(spark, table_path(tables_dir, "app_events"), out))
     return jobs.user_language_state_table(spark, out)
+
+
+def run_stream_ad_request_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = scratch_path(spark, "stream_ad_requests")
+    for query in jobs.start_ad_request_journeys(spark, table_path(tables_dir, "ad_requests"), out):
+        jobs.run_stream(query)
+    return jobs.ad_request_journeys_table(spark, out)
