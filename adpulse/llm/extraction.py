@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.sampling import least_hashed
+
 #: Labelled pages that the weights are learned from at most.
 LABELLED_PAGES = 1000
 
@@ -31,6 +33,11 @@ _VOID = frozenset("area base col embed hr img input link meta source track wbr b
 #: What is never part of an article, by element and by the words of its class, id or role; "has-sidebar" names no sidebar.
 _ASIDE = frozenset("nav footer header aside form button select head menu dialog".split())
 _ASIDE_CLASS = re.compile(r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-])(ads?|advert\w*|banner|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|promo|related|share|sidebar|social|subscribe)(?:$|[\s_-])", re.IGNORECASE)
+#: Names of boxes inside an article: such a word by itself or with a word for a part of a page, but not "notice-period".
+_PART = r"list|items?|box|slot|unit|links?|buttons?|bar|posts?|articles?|stories|signup|form|widget|section|area|block|container|wrapper|\d+"
+_BOX_CLASS = re.compile(rf"(?:(?:post|article|entry|page|inline)[_-])?(ads?|advert\w*|banner|comments?|cookies?|consent|footer|menu|nav\w*|newsletter|notice|promo|related|share|sidebar|social|subscribe)(?:[_-](?:{_PART}))*", re.IGNORECASE)
+#: Headings and text are never boxes, whatever their names: ids such as "related-work" are made from what they say.
+_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th tr table pre blockquote figcaption".split())
 #: How the names begin of those that frame a page; the others are boxes that may interrupt an article.
 _FRAMES = ("nav", "menu", "head", "foot")
 BOX, FRAME = 1, 2
@@ -42,9 +49,21 @@ Key = tuple[bool, str, str]
 Piece = tuple[str | None, str, bool, int]
 
 
-def _kind(name: str, names: str) -> int:
-    found = _ASIDE_CLASS.search(names)
-    word = name if name in _ASIDE else found[1].lower() if found else ""
+def _kind(name: str, names: str, article: bool) -> int:
+    """Whether an element is a box or frame by its name and ``names``, its classes, ids and role.
+
+    Inside an article only names that mean nothing but a box count: a section named
+    "notice-period" is part of what the article says. So is the article's own header.
+    """
+    if name in _ASIDE and not (article and name == "header"):
+        word = name
+    elif name in _TEXT:
+        word = ""
+    elif article:
+        word = next((found[1].lower() for own in names.split() if (found := _BOX_CLASS.fullmatch(own))), "")
+    else:
+        found = _ASIDE_CLASS.search(names)
+        word = found[1].lower() if found else ""
     return (FRAME if word.startswith(_FRAMES) else BOX) if word else 0
 
 
@@ -53,6 +72,7 @@ def pieces(html: str) -> list[Piece]:
     found: list[tuple[str | None, str, bool, int]] = []
     open_elements = [("", "", False, 0)]
     elements, parents, boxes, sizes = [""], [0], [0], [0]
+    still_open = Counter()
     at = 0
     for match in _TOKEN.finditer(html):
         _, context, article, number = open_elements[-1]
@@ -68,18 +88,22 @@ def pieces(html: str) -> list[Piece]:
                 found.append((" ", context, article, number))
             continue
         if match["close"]:
-            depth = next((k for k in range(len(open_elements) - 1, 0, -1) if open_elements[k][0] == name), 0)
-            if depth:
-                del open_elements[depth:]
+            while still_open[name]:  # what was left open inside ends with it; a stray tag ends nothing
+                ended = open_elements.pop()[0]
+                still_open[ended] -= 1
+                if ended == name:
+                    break
         elif name not in _VOID:
             if name in ("p", "li") and open_elements[-1][0] == name:
                 open_elements.pop()  # the next one ends it
+                still_open[name] -= 1
             names = " ".join(x or y or z for x, y, z in _CLASS.findall(match["rest"]))
             _, _, article, number = open_elements[-1]
             open_elements.append((name, f"{name}.{names}" if names else name, article or name in _ARTICLE, len(elements)))
+            still_open[name] += 1
             elements.append(name)
             parents.append(number)
-            boxes.append(_kind(name, names))
+            boxes.append(_kind(name, names, article))
             sizes.append(0)
         found.append((None, name, *open_elements[-1][2:]))
     if at < len(html):
@@ -178,10 +202,10 @@ def extract(pages: DataFrame, labelled: int = LABELLED_PAGES) -> DataFrame:
 
     The weights come from at most ``labelled`` pages that mark an article, chosen by a
     hash of the page; without any, all words count alike. Null pages are empty; rows
-    with repeated ids are kept.
+    with repeated ids are kept, other columns are ignored, and an empty table gives no rows.
     """
-    marked = pages.where(F.lower("html").rlike("<(article|main)[\\s>]")).select("html").orderBy(F.xxhash64("html"), "html").limit(labelled)
-    weights = learn([row["html"] for row in marked.collect()])
+    marked = pages.where(F.lower("html").rlike("<(article|main)[\\s>]")).select("html", F.xxhash64("html").alias("order"))
+    weights = learn([row["html"] for row in least_hashed(marked, "order", labelled)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

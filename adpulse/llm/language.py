@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.arrays import slices, spread
+from adpulse.llm.sampling import least_hashed
 
 #: Bytes in a window; a text is cut into as many windows as it needs.
 WINDOW = 256
@@ -115,17 +116,17 @@ def train(texts: list[str], languages: list[str], epochs: int = 5, seed: int = 5
     return model
 
 
-def fit(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> ByteNetwork | None:
-    """Train on a bounded sample: of each lang, the ``per_language`` rows that come first by a hash of the text.
+def fit(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, characters: int = CHARACTERS_PER_TEXT) -> ByteNetwork | None:
+    """Train on a bounded sample: of each lang, the ``per_language`` texts that come first by their hash.
 
-    Each gives a stretch of its text from a place that the same hash picks. Rows with
-    a null lang or text are left out; without any row there is no model.
+    Each gives a stretch of at most ``characters`` of its text, from a place that the same
+    hash picks. Equal texts count once. Rows with a null lang or text are left out; without
+    any row there is no model.
     """
-    span = F.greatest(F.length("text") - CHARACTERS_PER_TEXT, F.lit(0)) + 1
+    span = F.greatest(F.length("text") - characters, F.lit(0)) + 1
     rows = labelled.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("_order"), F.col("text").substr(
-        (F.pmod(F.xxhash64("text"), span) + 1).cast("int"), F.lit(CHARACTERS_PER_TEXT)).alias("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("_order", "text"))
-    sample = rows.withColumn("_place", place).where(F.col("_place") <= per_language).orderBy("lang", "_place").collect()
+        (F.pmod(F.xxhash64("text"), span) + 1).cast("int"), F.lit(characters)).alias("text"))
+    sample = least_hashed(rows, "_order", per_language, "lang")
     return train([row["text"] for row in sample], [row["lang"] for row in sample])
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.arrays import hashed, slices, words
+from adpulse.llm.sampling import least_hashed
 
 FEATURES = ["log_bytes", "word_bytes", "capitals", "digits", "signs", "stops", "beyond_ascii", "line_bytes", "new_words", "new_lines",
             "signs_at_word_ends", "commonest_word"]
@@ -155,7 +156,8 @@ def fit(features: DataFrame, labels: DataFrame, limit: int = LABELLED_TEXTS) ->
 
     Without rows of both kinds, every text gets the same score.
     """
-    rows = features.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).collect()
+    labelled = labels.where("quality is not null").select("doc_id", "quality", F.xxhash64("doc_id").alias("_order"))
+    rows = least_hashed(features.join(labelled, "doc_id"), "_order", limit)
     return train(np.array([row["features"] for row in rows]).reshape(-1, len(FEATURES)), np.array([row["quality"] for row in rows], float))
 
 

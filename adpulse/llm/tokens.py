@@ -34,15 +34,16 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
-def _ranks(path: str) -> dict[bytes, int]:
-    """The vocabulary of a byte-level BPE file as bytes; its ids follow the order of the merges."""
+def _ranks(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The vocabulary of a byte-level BPE file as bytes, whose ids follow the order of the merges, and its added tokens."""
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        whole = json.load(file)
+    vocabulary, added = whole["model"]["vocab"], {token["content"]: token["id"] for token in whole.get("added_tokens", [])}
     # Such files write a byte as the character of its code, but shift those that don't print to 256 and on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     shifted = [code for code in range(256) if code not in plain]
     byte = {chr(code): code for code in plain} | {chr(256 + k): code for k, code in enumerate(shifted)}
-    return {bytes(byte[sign] for sign in token): number for token, number in vocabulary.items() if all(x in byte for x in token)}
+    return {bytes(byte[sign] for sign in token): number for token, number in vocabulary.items() if token not in added and all(x in byte for x in token)}, added
 
 
 def piece_starts(codes: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -79,8 +80,7 @@ class Encoder:
     """Encodes slices of texts; keeps the ids of the pieces it has met, up to a fixed number."""
 
     def __init__(self, path: str):
-        ranks = _ranks(path)
-        ranks.pop(b"<|endoftext|>", None)  # in a text it is ordinary text
+        ranks, self._added = _ranks(path)
         self._pieces = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self._kinds = _kinds()
         self._forget()
@@ -91,7 +91,7 @@ class Encoder:
         self._ids = np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        ids = list(map(self._pieces.encode_ordinary, pieces))
+        ids = [[self._added[piece]] if piece in self._added else self._pieces.encode_ordinary(piece) for piece in pieces]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         starts = len(self._ids) + np.cumsum(counts) - counts
         self._ids = np.concatenate((self._ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum()))))
@@ -101,6 +101,20 @@ class Encoder:
         self._starts = np.concatenate((self._starts, starts))[order]
         self._counts = np.concatenate((self._counts, counts))[order]
 
+    def _cut(self, text: str, codes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Where each piece begins; an added token that a text spells out is one piece, with texts of their own around it."""
+        spans = []
+        for token in self._added:
+            at = text.find(token)
+            while at >= 0:
+                if np.searchsorted(begins, at, side="right") == np.searchsorted(begins, at + len(token) - 1, side="right"):
+                    spans.append((at, at + len(token)))
+                at = text.find(token, at + len(token))
+        starts = piece_starts(codes, np.union1d(begins, np.array(spans, np.int64)), self._kinds)
+        for low, high in spans:
+            starts = starts[(starts <= low) | (starts >= high)]
+        return starts
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and end; takes UTF-8 bytes and offsets."""
         text = data.tobytes().decode("utf-8", "replace")
@@ -108,7 +122,7 @@ class Encoder:
         begins = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets] if len(data) else offsets
         if not len(codes):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        starts = piece_starts(codes, begins, self._kinds)
+        starts = self._cut(text, codes, begins)
         ends = np.append(starts[1:], len(codes))
         keys = _keyed(codes, starts, ends)
         distinct, where, back = np.unique(keys, return_index=True, return_inverse=True)

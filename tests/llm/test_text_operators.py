@@ -5,6 +5,7 @@ Credentials and archive marks in these texts are invented for the tests.
 
 import hashlib
 import os
+import time
 import re
 import zlib
 from collections import defaultdict
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from adpulse.llm import decontaminate, extraction, fingerprints, language, ngram_join, packing, quality, secret_scan, shards, warc
 from adpulse.llm.arrays import slices
+from adpulse.llm.sampling import least_hashed
 from adpulse.llm.tokens import Encoder
 
 RNG = np.random.default_rng(3)
@@ -29,7 +31,7 @@ def prose(count):
 
 BASE = prose(120)
 TEXTS = [None, "", "  \n", "one", "ONE", "two words", BASE, BASE.upper(), BASE + " tail", BASE.replace(" ", "\n", 40), prose(4000), "x" * 50_000, "!!! ???",
-         *(" ".join([*BASE.split()[:k], "new", *BASE.split()[k + 1:]]) for k in range(0, 120, 9)), *(prose(int(n)) for n in RNG.integers(1, 200, 30)), "don't 'll é 🙂 日本  \n\n x"]
+         *(" ".join([*BASE.split()[:k], "new", *BASE.split()[k + 1:]]) for k in range(0, 120, 9)), *(prose(int(n)) for n in RNG.integers(1, 200, 30)), "don't 'll é 🙂 日本  \n\n x", "end<|endoftext|> of it"]
 
 
 @pytest.fixture(scope="module")
@@ -114,7 +116,6 @@ def test_packed_ids_are_those_of_the_tokenizer(spark, docs, tokenizer):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     rows = packing.pack_documents(spark, docs, tokenizer, capacity=256).collect()
     for number, text in enumerate(TEXTS):
         own = sorted((row for row in rows if row.doc_id == number), key=lambda row: row.piece)
@@ -242,6 +243,39 @@ def test_main_text_survives_wrappers_named_after_boxes():
             assert extraction.main_text(page.format(before, after, mark, end, teaser), weights) == "Title\nFirst part of it.\nSecond part of it."
 
 
+def test_article_keeps_parts_whose_names_only_sound_like_boxes():
+    page = "<body><nav>Home News</nav><article>{}<p>First part of it.</p></article><footer>&copy; us</footer>"
+    weights = extraction.learn([page.format("<h1>Title here</h1>") for _ in range(20)])
+    for part in ("<h2 id=related-work>Kept</h2>", "<section id='notice-period'><p>Kept</p></section>", "<p class=share-price>Kept</p>", "<h2 id='social'>Kept</h2>", "<header><h1>Kept</h1></header>"):
+        assert extraction.main_text(page.format(part), weights) == "Kept\nFirst part of it."
+    for box in ("<section id=comments>Gone</section>", "<div class='x related-posts'>Gone</div>", "<div class=comment-list><p>Gone</div>", "<aside>Gone</aside>"):
+        assert extraction.main_text(page.format(box), weights) == "First part of it."
+
+
+def test_stray_tags_cost_no_more_than_others():
+    page = "<article>" + "<div>" * 60_000 + "text" + "</p>" * 60_000 + "</article>"
+    began = time.process_time()
+    assert extraction.main_text(page, {}) == "text"
+    assert time.process_time() - began < 5
+
+
+def test_extraction_of_a_table(spark):
+    html = "<body><nav>Home</nav><article><p>Some words here.</p></article>"
+    pages = spark.createDataFrame([(1, "u", html), (1, "u", html), (2, None, None), (3, "u", ""), (None, "u", html)], "page_id long, url string, html string")
+    found = extraction.extract(pages.withColumn("text", F.lit(1)).withColumn("order", F.lit("x")))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, "u", "Some words here."), (1, "u", "Some words here."), (2, None, ""), (3, "u", ""), (None, "u", "Some words here.")], key=str)
+    assert extraction.extract(pages.limit(0)).count() == 0
+
+
+def test_sample_is_the_same_for_any_partitioning(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 3 = 0, -1, id) as id", "if(id % 100 = 0, 'few', null) as g").withColumn("order", F.xxhash64("id"))
+    expected = {g: sorted({row["order"] for row in rows.collect() if row["g"] == g})[:50] for g in ("few", None)}
+    for parts in (1, 7):
+        drawn = least_hashed(rows.repartition(parts), "order", 50, "g")
+        assert {g: [row["order"] for row in drawn if row["g"] == g] for g in ("few", None)} == expected
+    assert len(least_hashed(rows, "order", 100_000)) == rows.select("id").distinct().count() and least_hashed(rows.limit(0), "order", 5) == []
+
+
 def test_main_text_goes_on_after_boxes_and_into_lists():
     frame = "<html><body><nav><ul>" + "<li><a href=x>Home</a></li>" * 30 + "</ul></nav>{}<footer>&copy; us</footer>"
     weights = extraction.learn([frame.format(f"<article><h1>{prose(4)}</h1><p>{prose(60)}</p></article>") for _ in range(20)])
@@ -283,8 +317,7 @@ def test_encoder_cuts_like_the_tokenizer(tokenizer):
     from tokenizers import Tokenizer
 
     plain, own = Tokenizer.from_file(tokenizer), Encoder(tokenizer)
-    plain.encode_special_tokens = True
-    texts = ["".join(RNG.choice(list("ab'stre1 \n\té½!日🙂"), 40)) for _ in range(400)] + ["<|endoftext|>"]
+    texts = ["".join(RNG.choice(list("ab'stre1 \n\té½!日🙂"), 40)) for _ in range(400)] + ["<|endoftext|>", "a <|endoftext|>b", "<|endoftext|><|endoftext|> !", "<|endof", "text|>", " <|endoftext|"]
     for _, data, offsets in slices(pa.RecordBatch.from_arrays([pa.array(texts)], ["text"]), "text"):
         ids, bounds = own.encode(data, offsets)
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
