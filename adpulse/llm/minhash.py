@@ -309,11 +309,15 @@ def near_copy_classes(spark: SparkSession, docs: DataFrame, percent: int = THRES
     pairs = pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(_prune(least), f"a {id_type}, b {id_type}")
     links = _confirmed(spark, docs, sets, pairs, percent)
     buckets = buckets.drop("lead")
+    labels = written(spark, components(spark, links), "labels")
     for closest in (1, None):
+        more = _confirmed(spark, docs, sets, _open_pairs(buckets, labels, sets, percent, least, closest), percent)
+        if more.isEmpty():
+            continue
+        links = links.union(more)
         labels = written(spark, components(spark, links), "labels")
-        links = links.union(_confirmed(spark, docs, sets, _open_pairs(buckets, labels, sets, percent, least, closest), percent))
 
-    classes = sets.select("set_id", "node").join(components(spark, links), "node", "left").select("set_id", F.coalesce("label", "node").alias("component_id"))
+    classes = sets.select("set_id", "node").join(labels, "node", "left").select("set_id", F.coalesce("label", "node").alias("component_id"))
     # Copies of one text may be a large part of all documents, so a set's class is looked up in several places.
     classes = classes.withColumn("_part", F.explode(F.array(*map(F.lit, range(SPREAD)))))
     members = described.select("doc_id", "n_shingles", "set_id", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int").alias("_part"))
