@@ -166,19 +166,34 @@ def _prune(least: dict[int, int]):
     return run
 
 
+def linked(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether a sorted set and each of some others reach the threshold."""
+    sizes, found = np.array([len(x) for x in others], np.int64), np.concatenate([*others, one[:0]])
+    if not len(others):
+        return np.zeros(0, bool)
+    hit = one[np.minimum(np.searchsorted(one, found), len(one) - 1)] == found
+    both = np.add.reduceat(hit.astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * both >= percent * (len(one) + sizes - both)
+
+
 def _in_tiles(percent: int, least: dict[int, int], closest: int | None):
-    """Plausible pairs of a guest and a host of another class, from rows sorted by tile.
+    """Pairs of a guest and a host of another class that link by the short forms of their sets; rows come sorted by tile.
 
-    With ``closest``, each guest gives only so many, those with the most agreements.
+    Sets that stay just below the threshold may be many, so they are told apart here and
+    not passed on. With ``closest``, each guest gives only so many, those with the most
+    agreements.
     """
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         marks = _matrix(rows.column("bits"))
         guest, size = rows.column("guest").to_numpy().astype(bool), rows.column("size").to_numpy()
         label = rows.column("label").dictionary_encode().combine_chunks().indices.to_numpy()
+        sets = [np.frombuffer(x, np.uint32) for x in rows.column("brief").to_pylist()]
         hosts, left, right = np.flatnonzero(~guest), [], []
         for row in np.flatnonzero(guest):
             others = hosts[(label[hosts] != label[row]) & (100 * np.minimum(size[hosts], size[row]) >= percent * np.maximum(size[hosts], size[row]))]
             found, agree = plausible(marks[others], marks[row], least)
+            same = linked(sets[row], [sets[x] for x in others[found]], percent)
+            found, agree = found[same], agree[same]
             if closest is not None:
                 found = found[np.argsort(-agree, kind="stable")[:closest]]
             left.append(np.full(len(found), row))
@@ -206,19 +221,14 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, offsets in slices(batch, "text"):
             sets = word_pairs(data, offsets)
-            yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array([set_name(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())],
-                                             ["node", "found_id", "shingles"])
+            # The upper half of each hash tells shingles apart nearly as well and keeps their order.
+            brief = [(x >> np.uint64(32)).astype(np.uint32).tobytes() for x in sets]
+            yield pa.RecordBatch.from_arrays([rows.column("node"), pa.array([set_name(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array(brief, pa.binary())],
+                                             ["node", "set_id", "shingles", "brief"])
 
 
 def _intersect(percent: int):
     """Decide pairs on their full sets; rows come sorted by cell, in each the sets before the pairs."""
-    def linked(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-        sizes = np.array([len(x) for x in others])
-        found = np.concatenate(others)
-        hit = one[np.minimum(np.searchsorted(one, found), len(one) - 1)] == found
-        both = np.add.reduceat(hit.astype(np.int64), np.cumsum(sizes) - sizes)
-        return 100 * both >= percent * (len(one) + sizes - both)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, sets = None, {}
         for batch in batches:
@@ -227,7 +237,7 @@ def _intersect(percent: int):
 
             def decide() -> None:
                 for node, rows in partners.items():
-                    keep[[row for row, _ in rows]] = linked(sets[node], [sets[other] for _, other in rows])
+                    keep[[row for row, _ in rows]] = linked(sets[node], [sets[other] for _, other in rows], percent)
                 partners.clear()
 
             for row, (at, a, b, shingles) in enumerate(zip(*(batch.column(name) for name in ("cell", "a", "b", "shingles")))):
@@ -243,28 +253,31 @@ def _intersect(percent: int):
     return run
 
 
-def _confirmed(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs of sets that link; reads the first document of each set in question again."""
-    pairs = written(spark, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "plausible-pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(sets.select("node", "set_id"), "node")
-    wanted = written(spark, wanted, "wanted-sets")
+def _with_texts(spark: SparkSession, docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sets named in ``wanted`` with all their shingles, read again from the first document of each."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted.select("node"), "node", "left_semi")
-    full = texts.mapInArrow(_full_sets, f"node {id_type}, found_id long, shingles binary")
+    sets = written(spark, sets.select("node", "set_id", "size", "bits").join(wanted.select("node").distinct(), "node"), "wanted-sets")
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(sets.select("node"), "node", "left_semi")
+    full = texts.mapInArrow(_full_sets, f"node {id_type}, set_id long, shingles binary, brief binary")
     # A repeated id can bring the text of another set along.
-    full = full.join(wanted.withColumnRenamed("set_id", "found_id"), ["node", "found_id"], "left_semi").dropDuplicates(["node"])
-    full = written(spark, full.select("node", "shingles"), "full-sets")
+    return written(spark, sets.join(full, ["node", "set_id"]).dropDuplicates(["node"]).drop("set_id"), "full-sets")
+
+
+def _confirmed(spark: SparkSession, full: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets that link."""
+    pairs = written(spark, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "plausible-pairs")
+    id_type = full.schema["node"].dataType.simpleString()
     # Pairs are dealt to the cells of a grid, so that each cell needs a set once, however many pairs hold it.
-    width = F.lit(wanted.count() // CELL_SETS + 1)
+    width = F.lit(full.count() // CELL_SETS + 1)
     met = pairs.withColumn("cell", F.xxhash64(F.pmod(F.xxhash64("a"), width), F.pmod(F.xxhash64("b"), width)))
-    guests = met.select("cell", F.col("a").alias("node")).union(met.select("cell", "b")).distinct().join(full, "node")
+    guests = met.select("cell", F.col("a").alias("node")).union(met.select("cell", "b")).distinct().join(full.select("node", "shingles"), "node")
     rows = guests.select("cell", F.col("node").alias("a"), F.lit(None).cast(id_type).alias("b"), "shingles").union(met.select("cell", "a", "b", F.lit(None).cast("binary")))
     rows = rows.repartition("cell").sortWithinPartitions("cell", F.col("shingles").isNull())
     return written(spark, rows.mapInArrow(_intersect(percent), f"a {id_type}, b {id_type}"), "confirmed-links")
 
 
-def _open_pairs(buckets: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, least: dict[int, int], closest: int | None) -> DataFrame:
-    """Plausible pairs of one bucket that lie in different classes.
+def _open_pairs(buckets: DataFrame, labels: DataFrame, full: DataFrame, percent: int, least: dict[int, int], closest: int | None) -> DataFrame:
+    """Likely links of one bucket between different classes.
 
     In every bucket the largest class only hosts; all others are also guests, so two
     members of the largest never meet. Hosts and guests are dealt to tiles of bounded size.
@@ -276,9 +289,9 @@ def _open_pairs(buckets: DataFrame, labels: DataFrame, sets: DataFrame, percent:
     place, zero = F.xxhash64("node"), F.lit(0).cast("long")
     hosts = rows.select("key", "node", "label", F.lit(0).alias("guest"), F.pmod(place, "hosts").alias("x"), F.explode(F.sequence(zero, F.col("guests") - 1)).alias("y"))
     guests = rows.where("label <> home").select("key", "node", "label", F.lit(1).alias("guest"), F.explode(F.sequence(zero, F.col("hosts") - 1)).alias("x"), F.pmod(place, "guests").alias("y"))
-    tiles = hosts.union(guests).withColumn("tile", F.xxhash64("key", "x", "y")).join(sets.select("node", "size", "bits"), "node")
-    kind = sets.schema["node"].dataType.simpleString()
-    tiles = tiles.select("tile", "node", "label", "guest", "size", "bits").repartition("tile").sortWithinPartitions("tile")
+    tiles = hosts.union(guests).withColumn("tile", F.xxhash64("key", "x", "y")).join(full.select("node", "size", "bits", "brief"), "node")
+    kind = full.schema["node"].dataType.simpleString()
+    tiles = tiles.select("tile", "node", "label", "guest", "size", "bits", "brief").repartition("tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(_in_tiles(percent, least, closest), f"a {kind}, b {kind}")
 
 
@@ -307,11 +320,12 @@ def near_copy_classes(spark: SparkSession, docs: DataFrame, percent: int = THRES
     pairs = near.select(F.col("node").alias("a"), F.explode(F.slice(F.sort_array("leads", False), 1, LEADS)["lead"]).alias("b"))
     side = {x: sets.select(F.col("node").alias(x), F.col("bits").alias(f"bits_{x}")) for x in "ab"}
     pairs = pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(_prune(least), f"a {id_type}, b {id_type}")
-    links = _confirmed(spark, docs, sets, pairs, percent)
+    full = _with_texts(spark, docs, sets, buckets)
+    links = _confirmed(spark, full, pairs, percent)
     buckets = buckets.drop("lead")
     labels = written(spark, components(spark, links), "labels")
     for closest in (1, None):
-        more = _confirmed(spark, docs, sets, _open_pairs(buckets, labels, sets, percent, least, closest), percent)
+        more = _confirmed(spark, full, _open_pairs(buckets, labels, full, percent, least, closest), percent)
         if more.isEmpty():
             continue
         links = links.union(more)
