@@ -75,8 +75,19 @@ def _token_kind(data: Column, key: str) -> Column:
     return F.regexp_extract(data, '"' + key + r'"\s*:\s*(.)', 1)
 
 
+def _value_kind(data: Column, key: str, value: Column) -> Column:
+    """First character of the value of the outermost ``key``, whose text is ``value``.
+
+    An inner object can hold the same key before it. Only then is the text parsed once
+    more, for the type of the right one; otherwise the first token found is it.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(data), f"$.{key}", "variant"))
+    parsed = F.when(kind == "STRING", '"').when(kind.startswith("OBJECT"), "{").when(kind == "BOOLEAN", F.substring(value, 1, 1)).otherwise("")
+    return F.when(data.rlike(f'(?s)"{key}".*"{key}"'), parsed).otherwise(_token_kind(data, key))
+
+
 def _payload_text(data: Column, value: Column) -> Column:
-    return F.when(_token_kind(data, "event_value").isin('"', "{"), value)
+    return F.when(_value_kind(data, "event_value", value).isin('"', "{"), value)
 
 
 def _parse(df: DataFrame, text: str, schema: T.StructType, name: str, once: bool) -> DataFrame:
@@ -106,16 +117,15 @@ def _is_json(text: Column) -> Column:
 def _is_object(data: Column, parsed: str) -> Column:
     """Whether the text is one JSON object; the parser alone also takes blank text and text after the object."""
     bare = F.btrim(data, F.lit(" \t\r\n"))
-    return F.coalesce(bare.startswith("{") & bare.endswith("}") & F.col(f"{parsed}.{CORRUPT}").isNull(), F.lit(False))
+    # Where a brace is followed by more, another value may come after the object: as a list it must have one item.
+    listed = F.try_parse_json(F.concat(F.lit("["), data, F.lit("]")))
+    alone = ~data.rlike(r"\}[ \t\r\n]*[{},\]]") | (listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull())
+    return F.coalesce(bare.startswith("{") & bare.endswith("}") & F.col(f"{parsed}.{CORRUPT}").isNull() & alone, F.lit(False))
 
 
 def _json_boolean(data: Column, key: str, value: Column) -> Column:
     """True or false only for a JSON boolean; text such as ``"true"`` gives null."""
-    # A payload written as an object can hold the same key; its inner objects are emptied first.
-    flat = F.substring(data, 2, 2**31 - 1)
-    for _ in range(3):
-        flat = F.regexp_replace(flat, r"\{[^{}]+\}", "{}")
-    kind = F.when(_token_kind(data, "event_value") == "{", _token_kind(flat, key)).otherwise(_token_kind(data, key))
+    kind = _value_kind(data, key, value)
     return (F.when((kind == "t") & (value == "true"), F.lit(True))
             .when((kind == "f") & (value == "false"), F.lit(False)))
 

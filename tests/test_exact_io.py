@@ -46,13 +46,21 @@ def test_csv_gives_every_text_back(spark, workdir):
     (None, False, None, False), ("", False, None, False), (" ", False, None, False), ("[]", False, None, False),
     ('{"wifi":true} x', False, None, False), ('{"a":NaN}', False, None, False), (' {"wifi":true}\n', True, True, False),
     ('{"wifi":"true"}', True, None, False), ('{"event_value":{"wifi":false},"wifi":true}', True, True, False),
-    ('{"event_value":"[]"}', True, None, False), ('{"event_value":"null"}', True, None, False), ('{"event_value":" "}', True, None, True),
+    ('{"wifi":true} {"wifi":true}', False, None, False), ('{"wifi":true}}', False, None, False), ('{"wifi":true},{}', False, None, False),
+    ('{"device":{"wifi":false},"wifi":true}', True, True, False), ('{"device":{"wifi":true},"wifi":"true"}', True, None, False), ('{"wifi":false,"x":"}}, {"}', True, False, False),
+    ('{"a":{"b":{}}}', True, None, False), ('{"event_value":"[]"}', True, None, False), ('{"event_value":"null"}', True, None, False), ('{"event_value":" "}', True, None, True),
     ('{"event_value":"{\\"result\\": "}', True, None, True), ('{"event_value":"{} x"}', True, None, True)])
 def test_envelopes_and_payloads_that_are_not_what_they_seem(spark, data, valid, wifi, malformed):
     row = decode_ad_events(ad_log(spark, [("ad_load", "2026-07-01 00:00:00", data)]), keep_parse_flags=True).first()
     assert (row.valid, row.wifi, row.payload_malformed) == (valid, wifi, malformed)
 
 
+def test_payload_is_that_of_the_outermost_key(spark):
+    data = '{"device":{"event_value":7},"event_value":"{\\"result\\":\\"success\\"}"}'
+    row = decode_ad_events(ad_log(spark, [("ad_load", "2026-07-01 00:00:00", data)])).first()
+    assert (row.payload_text, row.result, row.outcome) == ('{"result":"success"}', "success", "success")
+
+
 def test_second_run_into_a_folder_replaces_the_first(spark, workdir):
     days = {day: ad_log(spark, [("ad_load", f"2026-07-0{day} 10:00:00", '{"country_code":"JP"}')] * day) for day in (1, 2)}
     for day, log in days.items():
