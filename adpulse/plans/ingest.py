ingest_ad_events: sort raw rows by day before decoding them

Symptom: Writing the typed ad log by day spills to disk when a task's rows do not fit in memory.
Evidence: Spark sorted the decoded rows, which hold the envelope and all its fields again: 176 MB in the largest task of the profiler's larger run; with 1 GB of heap and two cores, 258 MB were spilled for 65 MB of input.
Fix: Raw rows are sorted by day and then decoded in a way that keeps their order, so the write needs no sort of its own; ingest_app_events works the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1141 -> 1179 s, shuffle 0.00 -> 0.00 GB, spill 3.12 -> 0.00 GB, read 3.57 -> 3.56 GB, longest task 74 -> 80 s, peak JVM execution memory of a task 906 -> 638 MB; at 6 GB of input CPU 5763 -> 5210 s, shuffle 0.00 -> 0.00 GB, spill 21.78 -> 7.17 GB, read 21.50 -> 21.43 GB, longest task 119 -> 114 s, peak JVM execution memory of a task 1845 -> 839 MB; with hot keys, at 1 GB of input CPU 1264 -> 1141 s, shuffle 0.00 -> 0.00 GB, spill 3.12 -> 0.00 GB, read 3.57 -> 3.56 GB, longest task 83 -> 79 s, peak JVM execution memory of a task 906 -> 638 MB.

@@ -27,12 +27,20 @@ def _replace(rows: DataFrame, day_col: str, path: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day_col).parquet(path)
 
 
-def _write_typed(raw: DataFrame, decode: Callable[[DataFrame], DataFrame], columns: list[str], day_col: str,
+def decoded_by_day(raw: DataFrame, decode: Callable[..., DataFrame]) -> DataFrame:
+    """Decoded rows of a log, those of a day together within each task, as a table written by day needs them.
+
+    The raw rows are sorted, not the decoded ones, which hold every field once more: a task then holds less.
+    """
+    return decode(raw.sortWithinPartitions(F.to_date("event_time")), keep_order=True)
+
+
+def _write_typed(raw: DataFrame, decode: Callable[..., DataFrame], columns: list[str], day_col: str,
                  out_dir: str, name: str) -> DataFrame:
     spark = raw.sparkSession
     table, quarantine = f"{out_dir}/{name}", f"{out_dir}/{name}_quarantine"
     obs = Observation(f"ingest_{name}")
-    decoded = decode(raw.observe(obs, F.count(F.lit(1)).alias("rows")))
+    decoded = decoded_by_day(raw.observe(obs, F.count(F.lit(1)).alias("rows")), decode)
     _replace(decoded, day_col, table)
     # The quarantine is selected from the typed table just written, so the raw
     # JSON is parsed once and the validity filter is pushed into that scan.

@@ -100,7 +100,8 @@ def _parse(df: DataFrame, text: str, schema: T.StructType, name: str, once: bool
     per substring test. A predicate on a generator's output stays above the
     generator, while predicates on the raw columns still reach the Parquet
     scan. A projected parse, in turn, lets Catalyst prune the schema to the
-    fields a report reads, which is cheaper when no filter looks inside it.
+    fields a report reads, which is cheaper when no filter looks inside it, and
+    rows that were sorted before it are known to be sorted after it.
     """
     parsed = F.from_json(F.col(text), schema, JSON_OPTIONS)
     if once:
@@ -131,7 +132,7 @@ def _json_boolean(data: Column, key: str, value: Column) -> Column:
 
 
 def decode_ad_events(raw: DataFrame, keep_parse_flags: bool = False, carry: tuple[str, ...] = (),
-                     payload: bool = True) -> DataFrame:
+                     payload: bool = True, keep_order: bool = False) -> DataFrame:
     """Typed ad SDK log: one output row per input row, in the ingest layout.
 
     ``valid`` is false when ``data`` is null or not a JSON object, and then every
@@ -140,9 +141,11 @@ def decode_ad_events(raw: DataFrame, keep_parse_flags: bool = False, carry: tupl
     without it, and null when there is no payload. ``outcome`` needs only the
     payload text; with ``payload=False`` the payload document is not parsed and
     its fields (``result``, ``placement``, ``error_reason``, ``error_msg``) are
-    left out, for reports that read envelope fields and outcomes only.
+    left out, for reports that read envelope fields and outcomes only. With
+    ``keep_order`` Spark knows that rows sorted by day still are; it suits jobs
+    that do not filter on decoded fields.
     """
-    step = _parse(raw, "data", AD_ENVELOPE, "_env", once=payload)
+    step = _parse(raw, "data", AD_ENVELOPE, "_env", once=payload and not keep_order)
     step = step.withColumn("valid", _is_object(F.col("data"), "_env"))
 
     def envf(name: str) -> Column:
@@ -151,7 +154,7 @@ def decode_ad_events(raw: DataFrame, keep_parse_flags: bool = False, carry: tupl
     step = step.withColumn(
         "payload_text", F.when(F.col("valid"), _payload_text(F.col("data"), F.col("_env.event_value"))))
     if payload:
-        step = _parse(step, "payload_text", AD_PAYLOAD, "_pl", once=True)
+        step = _parse(step, "payload_text", AD_PAYLOAD, "_pl", once=not keep_order)
     payload_ok = F.col("payload_text").isNotNull() & F.col(f"_pl.{CORRUPT}").isNull()
 
     def plf(name: str) -> Column:
@@ -189,16 +192,16 @@ def decode_ad_events(raw: DataFrame, keep_parse_flags: bool = False, carry: tupl
     return step.select([c.alias(n) for n, c in cols.items()] + [F.col(c) for c in carry])
 
 
-def decode_app_events(raw: DataFrame, payload: bool = True) -> DataFrame:
+def decode_app_events(raw: DataFrame, payload: bool = True, keep_order: bool = False) -> DataFrame:
     """Typed app analytics log: the seven physical columns plus decoded fields.
 
     ``revenue_usd`` is the envelope's ``event_revenue_usd`` as decimal(20,10) when
     it is a JSON number or text holding a number, else null. With
     ``payload=False`` the ``event_value`` document is not parsed and its fields
     (``ad_placement``, ``guide_screen_1``, ``payload_user_id``, ``from_language``,
-    ``to_language``) are left out.
+    ``to_language``) are left out. ``keep_order`` is that of ``decode_ad_events``.
     """
-    step = _parse(raw, "data", APP_ENVELOPE, "_env", once=payload)
+    step = _parse(raw, "data", APP_ENVELOPE, "_env", once=payload and not keep_order)
     step = step.withColumn("valid", _is_object(F.col("data"), "_env"))
 
     def envf(name: str) -> Column:
@@ -207,7 +210,7 @@ def decode_app_events(raw: DataFrame, payload: bool = True) -> DataFrame:
     step = step.withColumn(
         "_ptext", F.when(F.col("valid"), _payload_text(F.col("data"), F.col("_env.event_value"))))
     if payload:
-        step = _parse(step, "_ptext", APP_PAYLOAD, "_pl", once=True)
+        step = _parse(step, "_ptext", APP_PAYLOAD, "_pl", once=not keep_order)
     payload_ok = F.col("_ptext").isNotNull() & F.col(f"_pl.{CORRUPT}").isNull()
 
     def plf(name: str) -> Column:

@@ -69,6 +69,15 @@ def test_second_run_into_a_folder_replaces_the_first(spark, workdir):
         assert spark.read.parquet(f"{workdir}/suite/_base").count() == day
 
 
+def test_ingest_keeps_odd_and_repeated_rows(spark, workdir):
+    rows = [("ad_load", time, data) for time in ("2026-07-02 10:00:00", None, "2026-07-01 10:00:00")
+            for data in (None, "", "[]", '{"event_value":"{\\"result\\": "}', '{"event_value":"{\\"result\\":\\"success\\"}","wifi":true}')]
+    log = ad_log(spark, [*rows, *rows, (None, None, None)])
+    found, expected = ingest.ingest_ad_events(log, f"{workdir}/ingest"), decode_ad_events(log)
+    assert found.count() == 31 and found.exceptAll(expected).count() == 0
+    assert spark.read.parquet(f"{workdir}/ingest/ad_events_quarantine").count() == 19
+
+
 def test_jobs_run_on_nothing(spark, workdir):
     nothing = ad_log(spark, [("ad_load", "2026-07-01 10:00:00", None)]).where("event_name = 'x'")
     assert ingest.ingest_ad_events(nothing, f"{workdir}/ingest").count() == 0

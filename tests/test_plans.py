@@ -6,7 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from adpulse.operators.state import period_change
-from adpulse.plans import common, daily, delivery, funnel, monetization
+from adpulse.plans import common, daily, delivery, funnel, ingest, monetization
+from adpulse.sources.decode import decode_ad_events, decode_app_events
+from adpulse.sources.tables import read_table
 
 
 def plan_text(df):
@@ -55,6 +57,15 @@ def test_filters_on_payload_rules_parse_each_json_level_once(spark, sf001):
         assert final_plan(df).count("from_json(") == 2, fn.__name__
 
 
+def test_tables_by_day_are_sorted_before_they_are_decoded(spark, sf001):
+    for table, decode, day in (("ad_events", decode_ad_events, "day"), ("app_events", decode_app_events, "event_day")):
+        plan = ingest.decoded_by_day(read_table(spark, sf001, table), decode)._jdf.queryExecution().optimizedPlan()
+        # A write partitioned by day sorts once more unless it finds this order.
+        assert plan.outputOrdering().head().child().name() == day
+        text = plan.toString()
+        assert text.count("from_json(") == 2 and text.rindex("from_json(") < text.index("Sort [")
+
+
 def test_payload_free_decode_matches_full_decode(spark, sf001):
     full = common.ad_events(spark, sf001)
     lean = common.ad_events(spark, sf001, payload=False)
