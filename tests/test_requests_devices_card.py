@@ -59,6 +59,20 @@ def test_a_pause_of_exactly_the_gap_keeps_the_session(spark):
     assert [tuple(x) for x in found.collect()] == [(1, t(1, 12, minute=30), 3, 1.5), (2, t(1, 13, minute=1), 1, 0.5), (3, t(2, 0), 1, 0.5)]
 
 
+def test_sessions_of_several_devices_with_odd_rows(spark):
+    # Rows without a time form a device's first session; those without a device are left out.
+    seen = [("b", None, 1), ("b", None, None), ("b", t(1, 12), 0.00005), ("b", t(1, 12, minute=20), "x"), ("b", t(1, 12, minute=45), -2),
+            ("b", t(1, 14), 0.12345), ("a", t(3), 3), ("a", t(3), 3), ("", t(2), None), (None, t(1), 9)]
+    rows = [app_row("ad_view", when, create=t(1), device_id=device, event_revenue_usd=money) for device, when, money in seen]
+    found = device_sessions(apps(spark, [*rows, app_row("AD_VIEW", t(1, 14), device_id="b", event_revenue_usd=7)]))
+    assert [tuple(x) for x in found.collect()] == [
+        ("", 1, t(2), t(2), 1, 1, 0.0), ("a", 1, t(3), t(3), 2, 2, 6.0), ("b", 1, None, None, 2, 2, 1.0),
+        ("b", 2, t(1, 12), t(1, 12, minute=45), 3, 3, -2.0), ("b", 3, t(1, 14), t(1, 14), 2, 1, 0.1235)]
+    # Rows are summed per slot, and the slots are then dealt out and sorted once.
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert (plan.count("Exchange "), plan.count("Sort ["), plan.count("HashAggregate(")) == (2, 1, 2)
+
+
 def test_cohorts_have_a_row_for_every_age(spark):
     rows = [app_row("page_view", t(1), install=t(1), device_id="a"), app_row("page_view", t(1), install=t(1), device_id="b"),
             app_row("af_ad_view", t(3), install=t(2), device_id="a", event_revenue_usd=1),
