stream_ingest_ad_events: ingest each micro-batch like a whole log

Symptom: The streaming ingest spills to disk while it writes by day, and decodes every new file twice.
Evidence: Two file-sink queries each decoded the log, and the sink sorted wide decoded rows: 176 MB in the largest task and 2101 CPU seconds a GB in the profiler; with 1 GB of heap and two cores, 258 MB were spilled for 65 MB of input.
Fix: One query hands each micro-batch to the batch ingest, which sorts raw rows and takes the quarantine from the typed rows; a repeated batch replaces its own part of both tables. Folders written by the file sink are refused, since its log would hide new rows: ingest into a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1479 -> 1181 s, shuffle 0.00 -> 0.00 GB, spill 3.12 -> 0.00 GB, read 2.75 -> 3.56 GB, longest task 75 -> 79 s, peak JVM execution memory of a task 906 -> 638 MB; at 6 GB of input CPU 7705 -> 5798 s, shuffle 0.00 -> 0.00 GB, spill 22.56 -> 7.18 GB, read 16.60 -> 21.43 GB, longest task 130 -> 120 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1454 -> 1214 s, shuffle 0.00 -> 0.00 GB, spill 3.12 -> 0.00 GB, read 2.75 -> 3.56 GB, longest task 74 -> 83 s, peak JVM execution memory of a task 906 -> 638 MB.

@@ -36,9 +36,9 @@ def decoded_by_day(raw: DataFrame, decode: Callable[..., DataFrame]) -> DataFram
 
 
 def _write_typed(raw: DataFrame, decode: Callable[..., DataFrame], columns: list[str], day_col: str,
-                 out_dir: str, name: str) -> DataFrame:
+                 out_dir: str, name: str, part: str = "") -> DataFrame:
     spark = raw.sparkSession
-    table, quarantine = f"{out_dir}/{name}", f"{out_dir}/{name}_quarantine"
+    table, quarantine = f"{out_dir}/{name}/{part}", f"{out_dir}/{name}_quarantine/{part}"
     obs = Observation(f"ingest_{name}")
     decoded = decoded_by_day(raw.observe(obs, F.count(F.lit(1)).alias("rows")), decode)
     _replace(decoded, day_col, table)
@@ -53,9 +53,13 @@ def _write_typed(raw: DataFrame, decode: Callable[..., DataFrame], columns: list
     return out
 
 
-def ingest_ad_events(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Decode the ad SDK log into ``<out_dir>/ad_events`` (partitioned by day)."""
-    return _write_typed(raw, decode_ad_events, AD_COLUMNS, "day", out_dir, "ad_events")
+def ingest_ad_events(raw: DataFrame, out_dir: str, part: str = "") -> DataFrame:
+    """Decode the ad SDK log into ``<out_dir>/ad_events`` (partitioned by day).
+
+    With ``part``, a folder name such as ``batch_id=3``, the rows become that part of the
+    table and of the quarantine, in place of an earlier attempt; other parts stay.
+    """
+    return _write_typed(raw, decode_ad_events, AD_COLUMNS, "day", out_dir, "ad_events", part)
 
 
 def ingest_app_events(raw: DataFrame, out_dir: str) -> DataFrame:

@@ -18,9 +18,10 @@ from adpulse.functions.numeric import pct, rounded_ratio, unscaled
 from adpulse.functions.text import blank_to
 from adpulse.operators.state import latest_struct
 from adpulse.sources.decode import AD_COLUMNS, decode_ad_events, decode_app_events
+from adpulse.plans.ingest import ingest_ad_events
 from adpulse.plans.requests import JOURNEY_COLUMNS, link_requests, linkable
 from adpulse.sources.tables import AD_EVENTS, AD_REQUESTS, APP_EVENTS
-from adpulse.streaming.sinks import batch_log_writer, read_latest, read_log, write_batch, BATCH
+from adpulse.streaming.sinks import batch_log_writer, exists, read_latest, read_log, write_batch, BATCH
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,17 +62,17 @@ def start_ingest_ad_events(spark: SparkSession, source: str, out_dir: str, trigg
                            max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Append decoded rows to ``out_dir/ad_events`` (by day) and bad envelopes to the quarantine.
 
-    Both outputs use the file sink, whose commit log makes each micro-batch
-    land exactly once even when the job dies between writing and committing.
+    Each micro-batch is ingested as its own part of both tables. A job that dies while
+    writing repeats the batch and replaces that part, so each row lands exactly once.
     """
-    decoded = decode_ad_events(read_stream(spark, source, AD_EVENTS, max_files_per_trigger))
-    queries = []
-    for name, df in (("ad_events", decoded), ("ad_events_quarantine", decoded.where(~F.col("valid")))):
-        w = (df.writeStream.format("parquet").outputMode("append").partitionBy("day")
-             .option("checkpointLocation", f"{out_dir}/_checkpoint_{name}")
-             .trigger(**(trigger or {"availableNow": True})))
-        queries.append(w.start(f"{out_dir}/{name}"))
-    return queries
+    if exists(spark, f"{out_dir}/ad_events/_spark_metadata"):
+        # Readers of such a table see only the files its own log lists, so new rows would be lost to them.
+        raise ValueError(f"{out_dir} was written by Spark's file sink; ingest the log into a new folder")
+
+    def ingest(rows: DataFrame, batch_id: int) -> None:
+        ingest_ad_events(rows, out_dir, f"{BATCH}={batch_id}")
+
+    return [_start(read_stream(spark, source, AD_EVENTS, max_files_per_trigger), out_dir, ingest, "append", trigger)]
 
 
 def ingested_ad_events(spark: SparkSession, out_dir: str) -> DataFrame:

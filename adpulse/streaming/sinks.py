@@ -28,7 +28,7 @@ def batch_log_writer(path: str, then: Callable[[DataFrame, int], None] | None =
     return handle
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -37,7 +37,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """All rows of a batch log (empty with ``schema`` when nothing was written yet)."""
     schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.plans import common, daily, delivery, funnel, users
-from adpulse.sources.tables import table_path
+from adpulse.sources.tables import AD_EVENTS, table_path
 from adpulse.streaming import jobs
+from tests.helpers import t
 
 
 def split_table(src: str, dest: str, parts: int) -> list[str]:
@@ -78,6 +79,30 @@ def test_stream_ingest(spark, sf0001, ad_stream):
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
 
 
+def test_repeated_ingest_batch_replaces_its_first_attempt(spark, workdir):
+    # Envelopes made up for the test; two of the rows repeat and one has no time.
+    rows = [("ad_load", t(1), '{"wifi":true}'), ("ad_load", t(1), '{"wifi":true}'), ("ad_show", None, "{}"), ("ad_load", t(2), "[]")]
+    log, out = f"{workdir}/log", f"{workdir}/ingest"
+    for batch, some in enumerate((rows, rows[:1])):
+        spark.createDataFrame(some, AD_EVENTS).coalesce(1).write.mode("append").parquet(log)
+        for attempt in range(2):
+            [query] = jobs.start_ingest_ad_events(spark, log, out)  # both tables come from one pass over the log
+            jobs.run_stream(query)
+            assert jobs.ingested_ad_events(spark, out).count() == 4 + batch
+            assert [row.data for row in spark.read.parquet(f"{out}/ad_events_quarantine").collect()] == ["[]"]
+            if not attempt:  # as if the job had died before it noted the batch as done
+                for name in (f"{batch}", f".{batch}.crc"):
+                    os.remove(f"{out}/_checkpoint/commits/{name}")
+
+
+def test_ingest_refuses_tables_that_would_hide_its_rows(spark, workdir):
+    spark.createDataFrame([("ad_load", t(1), "{}")], AD_EVENTS).write.parquet(f"{workdir}/log")
+    stream = jobs.read_stream(spark, f"{workdir}/log", AD_EVENTS).writeStream.option("checkpointLocation", f"{workdir}/progress")
+    jobs.run_stream(stream.trigger(availableNow=True).start(f"{workdir}/ingest/ad_events"))
+    with pytest.raises(ValueError, match="new folder"):
+        jobs.start_ingest_ad_events(spark, f"{workdir}/log", f"{workdir}/ingest")
+
+
 def test_stream_channel_funnel(spark, sf0001, ad_stream):
     files, watched, tmp = ad_stream
     out = f"{tmp}/funnel"
